@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import is_beat
 from blotter.operators import versions
-from blotter.plans import seasonality
+from blotter.plans import hotspots, periods, quality, seasonality
 from blotter.sources import tables
 
 
@@ -70,3 +70,101 @@ def year_over_year_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def district_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonality.district_month_rollup(_current(spark, tables_dir),
                                              tables.areas(spark, tables_dir))
+
+
+# --- hotspots ---------------------------------------------------------------------
+
+def location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.location_counts(_current(spark, tables_dir))
+
+
+def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.top_locations(_current(spark, tables_dir))
+
+
+def top_locations_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.top_locations_by_area(_current(spark, tables_dir))
+
+
+def location_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.location_first_last_seen(_current(spark, tables_dir))
+
+
+# --- periods ----------------------------------------------------------------------
+
+def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.compare_periods(_current(spark, tables_dir))
+
+
+def period_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.period_code_counts(_current(spark, tables_dir))
+
+
+def period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.period_labels(_current(spark, tables_dir))
+
+
+def period_comparison_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.period_comparison_by_area(_current(spark, tables_dir))
+
+
+def compare_periods_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.compare_periods_by_category(_current(spark, tables_dir))
+
+
+# --- data quality ---------------------------------------------------------------
+
+def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_summary(tables.reports(spark, tables_dir),
+                                        tables.offense_codes(spark, tables_dir))
+
+
+def invalid_area_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_area_values(_current(spark, tables_dir))
+
+
+def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_codes(_current(spark, tables_dir), tables.offense_codes(spark, tables_dir))
+
+
+def shared_case_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.shared_case_numbers(_current(spark, tables_dir))
+
+
+def late_report_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_report_share(_current(spark, tables_dir))
+
+
+def reports_outside_area_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reports_outside_area_window(_current(spark, tables_dir),
+                                               tables.areas(spark, tables_dir))
+
+
+def validate_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_weather(tables.daily_weather(spark, tables_dir))
+
+
+def weather_join_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.weather_join_losses(_current(spark, tables_dir),
+                                       tables.daily_weather(spark, tables_dir))
+
+
+def temperature_band_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.temperature_band_rates(_current(spark, tables_dir),
+                                          tables.daily_weather(spark, tables_dir))
+
+
+def category_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.category_month_counts(_current(spark, tables_dir))
+
+
+def category_arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.category_arrest_rates(_current(spark, tables_dir))
+
+
+def domestic_share_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.domestic_share_by_area(_current(spark, tables_dir))
+
+
+def area_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.area_peak_hour(_current(spark, tables_dir))
