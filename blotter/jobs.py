@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import is_beat
 from blotter.operators import versions
-from blotter.plans import hotspots, periods, quality, seasonality
+from blotter.plans import comovement, forecast, hotspots, periods, quality, seasonality
 from blotter.sources import tables
 
 
@@ -168,3 +168,114 @@ def domestic_share_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def area_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.area_peak_hour(_current(spark, tables_dir))
+
+
+# --- co-movement ----------------------------------------------------------------
+
+def monthly_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.monthly_area_panel(_current(spark, tables_dir))
+
+
+def complete_monthly_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.complete_monthly_areas(_current(spark, tables_dir))
+
+
+def area_slot_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.area_slot_index(_current(spark, tables_dir))
+
+
+def month_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.month_vectors(_current(spark, tables_dir))
+
+
+def all_pair_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.all_pair_correlations(_current(spark, tables_dir))
+
+
+def correlated_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.correlated_areas(_current(spark, tables_dir))
+
+
+def correlated_adjacent_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.correlated_adjacent_areas(_current(spark, tables_dir),
+                                                tables.area_edges(spark, tables_dir))
+
+
+def correlation_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.correlation_neighbors(_current(spark, tables_dir))
+
+
+def co_moving_area_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.co_moving_area_groups(_current(spark, tables_dir))
+
+
+def adjacency_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.adjacency_components(tables.area_edges(spark, tables_dir),
+                                           tables.areas(spark, tables_dir))
+
+
+def monthly_area_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comovement.monthly_area_grid(_current(spark, tables_dir), tables.areas(spark, tables_dir))
+
+
+# --- weather and weekly models ---------------------------------------------------
+
+def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.daily_weather(spark, tables_dir)
+
+
+def daily_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.daily_area_panel(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def weekly_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.weekly_area_panel(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def complete_weekly_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.complete_weekly_areas(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def area_week_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.area_week_series(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def scaled_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.scaled_temperature(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def standardized_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.standardized_temperature(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def weekly_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.weekly_predictions(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def weekly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.weekly_forecast(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def weekly_forecast_violent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.weekly_forecast_violent(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def single_area_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.single_area_forecast(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def weekly_forecast_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.weekly_forecast(_current(spark, tables_dir), _weather(spark, tables_dir),
+                                    intercept=True)
+
+
+def weekly_forecast_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.weekly_forecast_sgd(_current(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def weekly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.weekly_anomalies(_current(spark, tables_dir))
+
+
+def rolling_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.rolling_area_counts(_current(spark, tables_dir))
