@@ -125,22 +125,23 @@ def pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Co
                   cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")))
 
 
-# MM/DD/YYYY hh:mm:ss AM/PM with one- or two-digit parts.
-US_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) ([AaPp][Mm])$"
+# MM/DD/YYYY hh:mm:ss AM/PM with one- or two-digit parts; hour 1-12, minute and second 0-59.
+US_TIMESTAMP_STRICT = (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} (?:0?[1-9]|1[0-2]):[0-5]?[0-9]:[0-5]?[0-9]"
+                       r" [AaPp][Mm]$")
 
 
 def parse_us_timestamp(col: Column) -> Column:
     """Parse ``MM/DD/YYYY hh:mm:ss AM/PM`` into TIMESTAMP_NTZ, null when malformed.
 
-    Built from the matched parts with ``try_make_timestamp_ntz`` so the result
-    never passes through a time zone; 12 AM is hour 0 and 12 PM hour 12.
+    The text is checked against the pattern, split on its separators and
+    assembled with ``try_make_timestamp_ntz``, so the result never passes
+    through a time zone and impossible dates give null. 12 AM is hour 0.
     """
+    parts = F.split(col, "[/ :]")
+
     def part(i: int) -> Column:
-        return F.regexp_extract(col, US_TIMESTAMP, i).cast("int")
-
-    ok = col.rlike(US_TIMESTAMP)
-    hour12 = part(4)
-    pm = F.upper(F.regexp_extract(col, US_TIMESTAMP, 7)) == "PM"
-    hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
-    valid = ok & hour12.between(1, 12) & part(5).between(0, 59) & part(6).between(0, 59)
-    return F.when(valid, F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), part(6)))
+        return F.get(parts, i).try_cast("int")
+
+    hour = part(3) % 12 + F.when(F.upper(F.get(parts, 6)) == "PM", 12).otherwise(0)
+    stamp = F.try_make_timestamp_ntz(part(2), part(0), part(1), hour, part(4), part(5))
+    return F.when(col.rlike(US_TIMESTAMP_STRICT), stamp)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import is_beat
 from blotter.operators import versions
-from blotter.plans import comovement, forecast, hotspots, periods, quality, seasonality
-from blotter.sources import tables
+from blotter.plans import comovement, forecast, hotspots, ingest, periods, quality, seasonality
+from blotter.session import scratch_path
+from blotter.sources import store, tables
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,3 +280,29 @@ def weekly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.rolling_area_counts(_current(spark, tables_dir))
+
+
+# --- delivered files ---------------------------------------------------------------
+
+def ingest_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every valid delivered line (quarantine via ``ingest.ingest``)."""
+    return ingest.ingest(tables.report_lines(spark, tables_dir)).rows
+
+
+def resume_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the batch ingest into a fresh state folder and return its ledger."""
+    state = scratch_path(spark, "batch-ingest")
+    return ingest.BatchIngest(spark, state).run(tables.report_lines(spark, tables_dir))
+
+
+def merge_report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the delivered versions into a versioned copy of the report table.
+
+    The versioned table adopts the given report table as its first version (no
+    copy), the merge is written as the next version, and the live version is
+    returned.
+    """
+    table = scratch_path(spark, "reports-table")
+    store.adopt(spark, table, tables.table_path(tables_dir, "reports"))
+    ingest.merge_into_table(spark, table, tables.report_lines(spark, tables_dir))
+    return store.read(spark, table)
