@@ -15,7 +15,7 @@ __all__ = [
     "MONTH_LABELS", "WEEKDAY_LABELS", "HOUR_LABELS", "HOMICIDE_CODES", "VIOLENT_PREFIXES",
     "ts", "day", "is_beat", "has_location", "category_key", "month_label", "weekday_label",
     "hour_label", "month_start", "week_index", "in_span", "days_between", "ratio", "safe_ratio",
-    "pearson", "parse_us_timestamp",
+    "pearson", "parse_us_timestamp", "as_instant", "as_wall_clock",
 ]
 
 # Short month names used as chart labels, January first.
@@ -99,6 +99,23 @@ def in_span(col: str | Column, start: str | None, end: str | None) -> Column:
     return cond
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(col: Column) -> Column:
+    """Read a wall-clock TIMESTAMP_NTZ as a UTC instant (TIMESTAMP), independent of the session zone.
+
+    Streaming watermarks and time windows need TIMESTAMP; mapping through UTC
+    keeps every wall-clock hour and day boundary where it was.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ts(_EPOCH), col))
+
+
+def as_wall_clock(col: Column) -> Column:
+    """Inverse of ``as_instant``: a TIMESTAMP back to its UTC wall-clock TIMESTAMP_NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), ts(_EPOCH))
+
+
 def days_between(start: str, end: str) -> int:
     """Whole days from ``start`` to ``end`` (dates as ISO text)."""
     return (dt.date.fromisoformat(end[:10]) - dt.date.fromisoformat(start[:10])).days

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import is_beat
 from blotter.operators import versions
-from blotter.plans import comovement, forecast, hotspots, ingest, periods, quality, seasonality
+from blotter.plans import approx, comovement, forecast, hotspots, ingest, periods, quality, seasonality
 from blotter.session import scratch_path
 from blotter.sources import store, tables
+from blotter.streaming import jobs as streams
+from blotter.streaming import sinks
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,3 +308,67 @@ def merge_report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.adopt(spark, table, tables.table_path(tables_dir, "reports"))
     ingest.merge_into_table(spark, table, tables.report_lines(spark, tables_dir))
     return store.read(spark, table)
+
+
+# --- streams (run to the end of what has arrived, then read the result) ----------
+
+def _run_stream(spark: SparkSession, name: str, start, read) -> DataFrame:
+    out = scratch_path(spark, f"{name}-out")
+    query = start(out, scratch_path(spark, f"{name}-checkpoint"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return read(spark, out)
+
+
+def _report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sinks.source(spark, tables.table_path(tables_dir, "reports"), "reports")
+
+
+def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = sinks.source(spark, tables.table_path(tables_dir, "report_lines"), "report_lines")
+    return _run_stream(spark, "line-ingest",
+                       lambda out, ck: streams.start_line_ingest(lines, out, ck),
+                       streams.read_line_ingest)
+
+
+def stream_hourly_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reports = _report_stream(spark, tables_dir)
+    return _run_stream(spark, "hourly-counts",
+                       lambda out, ck: streams.start_hourly_area_counts(reports, out, ck),
+                       streams.read_hourly_area_counts)
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reports = _report_stream(spark, tables_dir)
+    return _run_stream(spark, "late-arrivals",
+                       lambda out, ck: streams.start_late_arrivals(reports, out, ck),
+                       streams.read_late_arrivals)
+
+
+def stream_new_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reports = _report_stream(spark, tables_dir)
+    return _run_stream(spark, "new-locations",
+                       lambda out, ck: streams.start_new_locations(reports, out, ck),
+                       streams.read_new_locations)
+
+
+def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reports = _report_stream(spark, tables_dir)
+    return _run_stream(spark, "watermarked-counts",
+                       lambda out, ck: streams.start_watermarked_counts(reports, out, ck),
+                       streams.read_watermarked_counts)
+
+
+# --- estimates --------------------------------------------------------------------
+
+def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_locations(_current(spark, tables_dir))
+
+
+def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_lag_quantiles(_current(spark, tables_dir))
+
+
+def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_locations(_current(spark, tables_dir))
