@@ -27,7 +27,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    ids = vertices.select("id").distinct()
+    # Both inputs are materialised first: they often share lineage (vertices
+    # derived from the edges), and later rounds then start from short plans.
+    ids = vertices.select("id").distinct().checkpoint()
+    edges = edges.select("src", "dst").checkpoint()
     known = ids.select(F.col("id").alias("_k"))
     und = (edges.where(F.col("src") != F.col("dst"))
            .select("src", "dst")

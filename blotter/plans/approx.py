@@ -1,9 +1,10 @@
-"""Sketch-based summaries: distinct blocks per beat, reporting-delay quantiles, heavy hitters.
+"""Estimated summaries: distinct blocks per beat, reporting-delay quantiles, heavy hitters.
 
-The estimates use Spark's mergeable aggregates (HyperLogLog++ for distinct
-counts, the Greenwald-Khanna summary behind ``percentile_approx``), which
+Quantiles use Spark's mergeable Greenwald-Khanna summary behind
+``percentile_approx`` and distinct counts optionally HyperLogLog++; both
 combine partial sketches per map task before the shuffle, so a hot beat or
-year costs no more than any other group.
+year costs no more than any other group. Where an exact answer costs the
+same (distinct blocks, heavy hitters), it is the default.
 """
 
 from __future__ import annotations
@@ -15,11 +16,23 @@ from blotter.functions.columns import has_location, in_span, is_beat
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 
 
-def approx_distinct_locations(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct blocks per beat (relative standard deviation ``rsd``)."""
-    return (incidents.where(is_beat("area") & has_location())
-            .groupBy("area")
-            .agg(F.approx_count_distinct("location", rsd).cast("bigint").alias("locations_est")))
+def approx_distinct_locations(incidents: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct blocks per beat: exact by default, a HyperLogLog++ estimate with ``rsd``.
+
+    The default counts exactly with a two-stage aggregate: (beat, block) pairs
+    are reduced inside each map task, shuffled once, then counted per beat.
+    Pairs are bounded by the blocks of the city, so this costs about what a
+    sketch does, and it holds the 5% bound for small beats too, where a
+    sketch's register collisions can be off by one in a dozen. With ``rsd``
+    the per-beat sketches are merged instead (no pair shuffle) for inputs
+    whose block lists are too large to shuffle.
+    """
+    rows = incidents.where(is_beat("area") & has_location())
+    if rsd is not None:
+        return rows.groupBy("area").agg(
+            F.approx_count_distinct("location", rsd).cast("bigint").alias("locations_est"))
+    return (rows.groupBy("area", "location").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("area").agg(F.count(F.lit(1)).alias("locations_est")))
 
 
 def approx_lag_quantiles(incidents: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000,

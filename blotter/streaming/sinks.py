@@ -21,15 +21,17 @@ from blotter.sources.tables import SCHEMAS
 def source(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files at ``path`` with the table's declared schema.
 
-    ``path`` may be a folder that new files land in or a single-file table;
-    it is passed as a glob naming exactly that path, which the file source
-    accepts in both cases.
+    ``path`` may be a folder that new files land in, a single-file table or a
+    glob. A plain path is passed as a glob naming exactly that path, which the
+    file source accepts for a single file as well as for a folder.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = path.rstrip("/")
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    if not any(ch in path for ch in "*?[{"):
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def epoch_writer(out: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
