@@ -33,44 +33,54 @@ def _current_beats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- report versions -----------------------------------------------------------
 
 def current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report's newest version (one row per report id)."""
     return _current(spark, tables_dir)
 
 
 def duplicate_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions delivered more than once, with their number of copies."""
     return versions.repeated_rows(tables.reports(spark, tables_dir))
 
 
 def report_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports with several versions and which fields changed oldest to newest."""
     return versions.version_changes(tables.reports(spark, tables_dir))
 
 
 # --- seasonality -----------------------------------------------------------------
 
 def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average incidents per calendar month over the span's occurrences of that month."""
     return seasonality.monthly_seasonality(_current(spark, tables_dir))
 
 
 def daily_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average incidents per day in each calendar month."""
     return seasonality.daily_rate_by_month(_current(spark, tables_dir))
 
 
 def temporal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour, weekday and month histograms with chart labels."""
     return seasonality.temporal_profile(_current(spark, tables_dir))
 
 
 def hour_weekday_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident counts per weekday and hour (7 x 24)."""
     return seasonality.hour_weekday_matrix(_current(spark, tables_dir))
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents on every day of the span, zero-filled, with the weekday."""
     return seasonality.daily_totals(_current(spark, tables_dir))
 
 
 def year_over_year_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per year and month against the same month a year earlier."""
     return seasonality.year_over_year_months(_current(spark, tables_dir))
 
 
 def district_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts per district with subtotals and a grand total."""
     return seasonality.district_month_rollup(_current(spark, tables_dir),
                                              tables.areas(spark, tables_dir))
 
@@ -78,146 +88,179 @@ def district_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- hotspots ---------------------------------------------------------------------
 
 def location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current incidents per block over all time."""
     return hotspots.location_counts(_current(spark, tables_dir))
 
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest blocks since the end of May 2012."""
     return hotspots.top_locations(_current(spark, tables_dir))
 
 
 def top_locations_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three busiest blocks of every beat since the end of May 2012."""
     return hotspots.top_locations_by_area(_current(spark, tables_dir))
 
 
 def location_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last incident, count and beats of every block."""
     return hotspots.location_first_last_seen(_current(spark, tables_dir))
 
 
 # --- periods ----------------------------------------------------------------------
 
 def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily incident and homicide rates before and after 2011-05-16."""
     return periods.compare_periods(_current(spark, tables_dir))
 
 
 def period_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per offence code before and after the changeover."""
     return periods.period_code_counts(_current(spark, tables_dir))
 
 
 def period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every incident of the span tagged with its period."""
     return periods.period_labels(_current(spark, tables_dir))
 
 
 def period_comparison_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rates per beat before and after the changeover."""
     return periods.period_comparison_by_area(_current(spark, tables_dir))
 
 
 def compare_periods_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rates per offence category before and after the changeover."""
     return periods.compare_periods_by_category(_current(spark, tables_dir))
 
 
 # --- data quality ---------------------------------------------------------------
 
 def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the raw report table breaking each cleanliness rule."""
     return quality.data_quality_summary(tables.reports(spark, tables_dir),
                                         tables.offense_codes(spark, tables_dir))
 
 
 def invalid_area_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tally of beat values that are not four ASCII digits."""
     return quality.invalid_area_values(_current(spark, tables_dir))
 
 
 def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offence codes of current reports missing from the code catalog."""
     return quality.unknown_codes(_current(spark, tables_dir), tables.offense_codes(spark, tables_dir))
 
 
 def shared_case_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case numbers carried by more than one report."""
     return quality.shared_case_numbers(_current(spark, tables_dir))
 
 
 def late_report_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the share of reports received over 30 days late."""
     return quality.late_report_share(_current(spark, tables_dir))
 
 
 def reports_outside_area_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports filed under a beat outside its active dates."""
     return quality.reports_outside_area_window(_current(spark, tables_dir),
                                                tables.areas(spark, tables_dir))
 
 
 def validate_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of the span whose weather row is missing, repeated, blank or disordered."""
     return quality.validate_weather(tables.daily_weather(spark, tables_dir))
 
 
 def weather_join_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, incidents a weather join would lose."""
     return quality.weather_join_losses(_current(spark, tables_dir),
                                        tables.daily_weather(spark, tables_dir))
 
 
 def temperature_band_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per day for each ten-degree band of mean temperature."""
     return quality.temperature_band_rates(_current(spark, tables_dir),
                                           tables.daily_weather(spark, tables_dir))
 
 
 def category_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts per cleaned offence category."""
     return quality.category_month_counts(_current(spark, tables_dir))
 
 
 def category_arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest share per cleaned offence category."""
     return quality.category_arrest_rates(_current(spark, tables_dir))
 
 
 def domestic_share_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of domestic incidents per beat."""
     return quality.domestic_share_by_area(_current(spark, tables_dir))
 
 
 def area_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each beat's busiest hour of day and its share."""
     return quality.area_peak_hour(_current(spark, tables_dir))
 
 
 # --- co-movement ----------------------------------------------------------------
 
 def monthly_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per beat and month."""
     return comovement.monthly_area_panel(_current(spark, tables_dir))
 
 
 def complete_monthly_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beats with incidents in every month since January 2011."""
     return comovement.complete_monthly_areas(_current(spark, tables_dir))
 
 
 def area_slot_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete beats numbered in byte order (vector slots)."""
     return comovement.area_slot_index(_current(spark, tables_dir))
 
 
 def month_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One count vector per month over the complete beats."""
     return comovement.month_vectors(_current(spark, tables_dir))
 
 
 def all_pair_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson r of monthly counts for every pair of complete beats."""
     return comovement.all_pair_correlations(_current(spark, tables_dir))
 
 
 def correlated_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most positively correlated pair of complete beats."""
     return comovement.correlated_areas(_current(spark, tables_dir))
 
 
 def correlated_adjacent_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most positively correlated pair of bordering complete beats."""
     return comovement.correlated_adjacent_areas(_current(spark, tables_dir),
                                                 tables.area_edges(spark, tables_dir))
 
 
 def correlation_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each complete beat's three most correlated beats."""
     return comovement.correlation_neighbors(_current(spark, tables_dir))
 
 
 def co_moving_area_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of beats linked by correlation of at least 0.8."""
     return comovement.co_moving_area_groups(_current(spark, tables_dir))
 
 
 def adjacency_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected regions of the beat border map."""
     return comovement.adjacency_components(tables.area_edges(spark, tables_dir),
                                            tables.areas(spark, tables_dir))
 
 
 def monthly_area_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every beat by every month since 2011, zero-filled."""
     return comovement.monthly_area_grid(_current(spark, tables_dir), tables.areas(spark, tables_dir))
 
 
@@ -228,59 +271,73 @@ def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per beat and day since 2014-04-30 with the day's mean temperature."""
     return forecast.daily_area_panel(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def weekly_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly incidents per beat with the mean temperature of the kept days."""
     return forecast.weekly_area_panel(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def complete_weekly_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beats with a weekly row in all 57 weeks from 2014-04-30."""
     return forecast.complete_weekly_areas(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def area_week_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One week-ordered series per beat."""
     return forecast.area_week_series(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def scaled_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly temperature divided by the beat's sample deviation."""
     return forecast.scaled_temperature(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def standardized_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly temperature centred and scaled per beat."""
     return forecast.standardized_temperature(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def weekly_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual and fitted weekly counts under the through-origin model."""
     return forecast.weekly_predictions(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def weekly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-beat weekly count model on temperature with error and forecast."""
     return forecast.weekly_forecast(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def weekly_forecast_violent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly model restricted to violent offences."""
     return forecast.weekly_forecast_violent(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def single_area_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly model for beat 1011."""
     return forecast.single_area_forecast(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def weekly_forecast_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly model fitted with an intercept."""
     return forecast.weekly_forecast(_current(spark, tables_dir), _weather(spark, tables_dir),
                                     intercept=True)
 
 
 def weekly_forecast_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly model fitted by gradient descent on the scaled feature."""
     return forecast.weekly_forecast_sgd(_current(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def weekly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks with counts over three deviations above the beat's mean."""
     return forecast.weekly_anomalies(_current(spark, tables_dir))
 
 
 def rolling_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 28-day incident counts per beat and day."""
     return forecast.rolling_area_counts(_current(spark, tables_dir))
 
 
@@ -326,6 +383,7 @@ def _report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest of delivered lines, exactly once across restarts."""
     lines = sinks.source(spark, tables.table_path(tables_dir, "report_lines"), "report_lines")
     return _run_stream(spark, "line-ingest",
                        lambda out, ck: streams.start_line_ingest(lines, out, ck),
@@ -333,6 +391,7 @@ def stream_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming per-beat hourly counts that move reports on new versions."""
     reports = _report_stream(spark, tables_dir)
     return _run_stream(spark, "hourly-counts",
                        lambda out, ck: streams.start_hourly_area_counts(reports, out, ck),
@@ -340,6 +399,7 @@ def stream_hourly_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming daily counts of arriving and late versions."""
     reports = _report_stream(spark, tables_dir)
     return _run_stream(spark, "late-arrivals",
                        lambda out, ck: streams.start_late_arrivals(reports, out, ck),
@@ -347,6 +407,7 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_new_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming first sighting of every block."""
     reports = _report_stream(spark, tables_dir)
     return _run_stream(spark, "new-locations",
                        lambda out, ck: streams.start_new_locations(reports, out, ck),
@@ -354,6 +415,7 @@ def stream_new_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming hourly counts closed by a two-day watermark."""
     reports = _report_stream(spark, tables_dir)
     return _run_stream(spark, "watermarked-counts",
                        lambda out, ck: streams.start_watermarked_counts(reports, out, ck),
@@ -363,12 +425,15 @@ def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- estimates --------------------------------------------------------------------
 
 def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct blocks per beat."""
     return approx.approx_distinct_locations(_current(spark, tables_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated reporting-delay quantiles per year."""
     return approx.approx_lag_quantiles(_current(spark, tables_dir))
 
 
 def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks holding at least 0.5% of current incidents."""
     return approx.approx_top_locations(_current(spark, tables_dir))
