@@ -28,6 +28,19 @@ def current_reports(reports: DataFrame) -> DataFrame:
             .drop("_version_rank"))
 
 
+def write_current_snapshot(reports: DataFrame, path: str) -> None:
+    """Write the current reports as a Parquet table partitioned by year of occurrence.
+
+    Analyses that run repeatedly can read the snapshot instead of re-deriving
+    the newest versions each time; their span filters then prune whole year
+    partitions at the scan.
+    """
+    (current_reports(reports)
+     .withColumn("occurred_year", F.year("occurred_at"))
+     .repartition("occurred_year")
+     .write.mode("overwrite").partitionBy("occurred_year").parquet(path))
+
+
 def repeated_rows(reports: DataFrame) -> DataFrame:
     """Versions delivered more than once: ``report_id, received_at, copies``."""
     return (reports.groupBy("report_id", "received_at")

@@ -10,10 +10,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import merge_versions
+from blotter.session import checkpoint_dir
 from blotter.sources import store
 from blotter.sources.report_lines import ParsedLines, batch_ledger, classify, parse_lines
 from blotter.sources.tables import REPORT_COLUMNS
@@ -55,23 +56,21 @@ class BatchIngest:
             raise
 
     def pending(self, lines: DataFrame) -> DataFrame:
-        """Unfinished batches in arrival order: ``batch_id, arrived_at``."""
+        """Unfinished batches in arrival order: ``batch_id, arrived_at, seq``.
+
+        One row per delivered file; ``seq`` numbers them 0.. by
+        ``(arrived_at, batch_id)`` (a window over the file list, not the lines).
+        """
         batches = lines.groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at"))
         done = self.ledger()
         if done is not None:
             batches = batches.join(done.select("batch_id"), "batch_id", "left_anti")
-        return batches
+        order = Window.orderBy("arrived_at", "batch_id")
+        return batches.withColumn("seq", F.row_number().over(order) - 1)
 
-    def run_round(self, lines: DataFrame) -> int:
-        """Ingest the next batches in arrival order; returns how many were finished."""
-        nxt = (self.pending(lines).orderBy("arrived_at", "batch_id")
-               .limit(self.batches_per_round).select("batch_id"))
-        chunk = lines.join(F.broadcast(nxt), "batch_id", "left_semi")
+    def _ingest(self, chunk: DataFrame) -> None:
         classified = classify(chunk).persist()
         try:
-            n = classified.select("batch_id").distinct().count()
-            if n == 0:
-                return 0
             writer = {"partitionOverwriteMode": "dynamic"}
             (classified.where(F.col("kind") == "data")
              .select(*REPORT_COLUMNS, "line_no", "batch_id")
@@ -84,17 +83,29 @@ class BatchIngest:
             (batch_ledger(classified).select(*LEDGER_COLUMNS)
              .write.mode("overwrite").options(**writer).partitionBy("batch_id")
              .parquet(self._path("ledger")))
-            return n
         finally:
             classified.unpersist()
 
     def run(self, lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
-        """Ingest until no batch is pending (or ``max_rounds``); return the ledger."""
-        rounds = 0
-        while max_rounds is None or rounds < max_rounds:
-            if self.run_round(lines) == 0:
-                break
-            rounds += 1
+        """Ingest pending batches round by round in arrival order; return the ledger.
+
+        The pending file list is computed once per run and checkpointed (one
+        row per file); each round ingests the next ``batches_per_round`` files. A run
+        may stop after any round (or ``max_rounds``); the next run starts from
+        the ledger.
+        """
+        checkpoint_dir(self.spark)
+        # Checkpointed, not cached: the plan is frozen on reliable storage, so a
+        # lost executor cannot recompute it against a ledger that has moved on.
+        todo = self.pending(lines).select(
+            "batch_id", F.floor(F.col("seq") / self.batches_per_round).alias("round")).checkpoint()
+        last = todo.agg(F.max("round").alias("r")).first()["r"]
+        rounds = 0 if last is None else int(last) + 1
+        if max_rounds is not None:
+            rounds = min(rounds, max_rounds)
+        for r in range(rounds):
+            ids = todo.where(F.col("round") == r).select("batch_id")
+            self._ingest(lines.join(F.broadcast(ids), "batch_id", "left_semi"))
         ledger = self.ledger()
         if ledger is None:
             return self.spark.createDataFrame([], "batch_id bigint, file_name string, "

@@ -79,10 +79,15 @@ def unknown_codes(incidents: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def shared_case_numbers(incidents: DataFrame) -> DataFrame:
-    """Case numbers carried by two or more reports."""
+    """Case numbers carried by two or more reports.
+
+    Current reports hold one row per report, so counting rows counts distinct
+    reports; a plain partial aggregate then absorbs a case number shared by
+    very many reports without a distinct-count shuffle.
+    """
     return (incidents.where(F.col("case_number").isNotNull())
             .groupBy("case_number")
-            .agg(F.count_distinct("report_id").alias("reports"),
+            .agg(F.count(F.lit(1)).alias("reports"),
                  F.min("occurred_at").alias("first_occurred"))
             .where(F.col("reports") >= 2))
 
