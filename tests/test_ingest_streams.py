@@ -153,3 +153,27 @@ def test_estimates_within_their_bounds(spark, data_root):
     lags = pq.read_table(f"{tables}/reports.parquet").to_pandas()
     assert {r.year for r in q} and all(r.p50 <= r.p90 <= r.p99 for r in q)
     assert sum(r.n for r in q) <= len(lags)
+
+
+def test_delivered_files_and_weather_csv(spark, workdir):
+    from blotter.sources.files import read_delivered_files, read_weather_csv
+
+    folder = f"{workdir}/incoming"
+    os.makedirs(folder)
+    # Files made up for the test: one with CRLF endings and a repeated header.
+    with open(f"{folder}/a.csv", "w", newline="") as fh:
+        fh.write(HEADER + "\r\n" + GOOD + "\r\n" + HEADER + "\r\n" + "\r\n")
+    with open(f"{folder}/b.csv", "w", newline="") as fh:
+        fh.write(HEADER + "\n" + GOOD.replace("10,", "11,", 1) + "\n" + "12,HA,bad\n")
+    lines = read_delivered_files(spark, folder)
+    got = sorted((os.path.basename(r.file_name), r.line_no) for r in lines.collect())
+    assert got == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 1), ("b.csv", 2),
+                   ("b.csv", 3)]
+    parsed = ingest(lines)
+    assert sorted(r.report_id for r in parsed.rows.collect()) == [10, 11]
+    assert [r.line_no for r in parsed.quarantine.collect()] == [3]
+    with open(f"{workdir}/weather.csv", "w") as fh:
+        fh.write("day,temp_max,temp_mean,temp_min\n2014-4-29,60,55,50\n2014-05-08,70,,50\n"
+                 "2014-05-07,5,-4,-10\nnot a day,1,2,3\n")
+    weather = {str(r.day): r.temp_mean for r in read_weather_csv(spark, f"{workdir}/weather.csv").collect()}
+    assert weather == {"2014-04-29": 55, "2014-05-08": None, "2014-05-07": -4}

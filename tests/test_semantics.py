@@ -117,3 +117,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
     assert parsed == t("2011-03-13 02:30:00")
+
+
+def test_snapshot_round_trip(spark, data_root, workdir):
+    from blotter.operators.versions import write_current_snapshot
+    from blotter.sources.tables import read_table
+
+    reports = read_table(spark, f"{data_root}/sf0.001", "reports")
+    write_current_snapshot(reports, f"{workdir}/current")
+    back = spark.read.parquet(f"{workdir}/current").drop("occurred_year")
+    assert sorted(back.select(*reports.columns).collect()) == sorted(current_reports(reports).collect())
