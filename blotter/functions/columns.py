@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "MONTH_LABELS", "WEEKDAY_LABELS", "HOUR_LABELS", "HOMICIDE_CODES", "VIOLENT_PREFIXES",
     "ts", "day", "is_beat", "has_location", "category_key", "month_label", "weekday_label",
-    "hour_label", "month_start", "week_index", "in_span", "days_between", "ratio", "safe_ratio",
+    "hour_label", "month_start", "week_index", "in_span", "days_between", "ratio",
     "pearson", "parse_us_timestamp", "as_instant", "as_wall_clock",
 ]
 
@@ -126,8 +126,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-safe_ratio = ratio
-
 
 def pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     """Pearson's r from exact integer moment sums; null when either series is constant.

@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder (or Hadoop URI) holding ``reports.parquet`` and the
 reference tables. Each function reads what it needs and returns a lazy
-DataFrame; nothing is collected. The defaults reproduce the study's choices:
+DataFrame; nothing is collected. The defaults are the standard analysis settings:
 the 2001-01-01 to 2015-05-31 span, the 2011-05-16 changeover, monthly
 co-movement since 2011 and weekly weather models since 2014-04-30.
 """
@@ -10,9 +10,7 @@ co-movement since 2011 and weekly weather models since 2014-04-30.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotter.functions.columns import is_beat
 from blotter.operators import versions
 from blotter.plans import approx, comovement, forecast, hotspots, ingest, periods, quality, seasonality
 from blotter.session import scratch_path
@@ -25,11 +23,6 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.current_reports(tables.reports(spark, tables_dir))
 
 
-def _current_beats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current reports filed under a well-formed beat (four ASCII digits)."""
-    return _current(spark, tables_dir).where(is_beat("area"))
-
-
 # --- report versions -----------------------------------------------------------
 
 def current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

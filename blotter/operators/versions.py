@@ -125,5 +125,3 @@ SELECT o.report_id, versions, first_received, last_received,
 FROM o JOIN v a ON a.report_id = o.report_id AND a.received_at = o.first_received
        JOIN v b ON b.report_id = o.report_id AND b.received_at = o.last_received
 """
-
-CURRENT_REPORTS_TABLE_SQL = CURRENT_REPORTS_SQL

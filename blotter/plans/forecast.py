@@ -17,7 +17,7 @@ from blotter.operators import models, panels
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 
 ANCHOR = panels.WEEKS_ANCHOR
-STUDY_AREA = "1011"
+DEFAULT_AREA = "1011"
 
 
 def violent_only(incidents: DataFrame, prefixes: list[str] | None = None) -> DataFrame:
@@ -68,9 +68,9 @@ def weekly_forecast_violent(incidents: DataFrame, weather: DataFrame, anchor: st
     return weekly_forecast(violent_only(incidents), weather, anchor)
 
 
-def single_area_forecast(incidents: DataFrame, weather: DataFrame, area: str = STUDY_AREA,
+def single_area_forecast(incidents: DataFrame, weather: DataFrame, area: str = DEFAULT_AREA,
                          anchor: str = ANCHOR) -> DataFrame:
-    """The through-origin model for one beat (the study's 1011 by default)."""
+    """The through-origin model for one beat (1011 by default)."""
     one = incidents.where(F.col("area") == area)
     return (weekly_forecast(one, weather, anchor)
             .select("area", "weeks", "slope", "train_mse", "next_week", "forecast"))

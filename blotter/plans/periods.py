@@ -1,7 +1,7 @@
 """Before and after a changeover: rates, homicide share, per code, beat and category.
 
 The periods are ``[start, split)`` and ``(split, end)``; an incident at exactly
-the split instant is in neither. Day counts follow the study: the earlier
+the split instant is in neither. Day counts are fixed by the span: the earlier
 period has ``split - start`` days and the later one ``last_day - split`` days,
 with ``last_day`` the span's final day. Every analysis labels rows with one
 expression and aggregates once, with conditional counts instead of a pass per

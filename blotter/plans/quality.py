@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import category_key, day, has_location, in_span, is_beat, ratio
+from blotter.functions.columns import category_key, day, in_span, is_beat, ratio
 from blotter.operators.joins import broadcast_small, calendar
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +61,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one job's written tables."""
-    import uuid
-
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

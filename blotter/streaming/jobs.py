@@ -75,10 +75,15 @@ def _counted(area, occurred) -> bool:
 
 def _move_report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per report: emit -1 for its old (area, hour) and +1 for its new one when a newer version arrives."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.sort_values("received_at").iloc[-1]
+    newest = None
+    for pdf in batches:
+        i = pdf["received_at"].values.argmax()
+        row = pdf.iloc[i]
+        if newest is None or row["received_at"] > newest["received_at"]:
+            newest = row
+    received = pd.Timestamp(newest["received_at"]).to_pydatetime()
     old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(newest["received_at"]) <= pd.Timestamp(old[0]):
+    if old is not None and received <= old[0]:
         return
     out = []
     if old is not None and old[1] is not None:
@@ -87,9 +92,9 @@ def _move_report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     if _counted(newest["area"], occurred):
         window = pd.Timestamp(occurred).floor("h").to_pydatetime()
         out.append((newest["area"], window, 1))
-        state.update((pd.Timestamp(newest["received_at"]).to_pydatetime(), newest["area"], window))
+        state.update((received, newest["area"], window))
     else:
-        state.update((pd.Timestamp(newest["received_at"]).to_pydatetime(), None, None))
+        state.update((received, None, None))
     if out:
         yield pd.DataFrame(out, columns=["area", "window_start", "delta"])
 

@@ -11,7 +11,7 @@ from blotter.streaming import jobs as streams
 from oracle import diff, duck_rows
 
 MODULES = [versions, seasonality, hotspots, periods, quality, comovement, forecast, approx, streams]
-SKIP = {"CURRENT_REPORTS_TABLE_SQL"}
+SKIP: set[str] = set()
 
 
 def _pairs():

@@ -110,7 +110,7 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     before = sorted(jobs.temporal_profile(spark, tables).collect())
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         after = sorted(jobs.temporal_profile(spark, tables).collect())
         parsed = spark.range(1).select(parse_us_timestamp(F.lit("03/13/2011 02:30:00 AM")).alias("x")).first().x
     finally:
