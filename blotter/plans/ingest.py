@@ -47,9 +47,14 @@ class BatchIngest:
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
+    def _read(self, name: str) -> DataFrame:
+        # batch_id comes back from the folder names, so restore its declared type
+        df = self.spark.read.parquet(self._path(name))
+        return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
     def ledger(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._path("ledger"))
+            return self._read("ledger")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -114,7 +119,10 @@ class BatchIngest:
         return ledger.select(*LEDGER_COLUMNS)
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("rows"))
+        return self._read("rows")
+
+    def quarantine(self) -> DataFrame:
+        return self._read("quarantine")
 
 
 def merge_delivered(reports: DataFrame, lines: DataFrame) -> DataFrame:
