@@ -101,3 +101,15 @@ def area_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offense_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "offense_codes")
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables as temporary views so they can be queried with ``spark.sql``.
+
+    Views are lazy: registering reads nothing, and each query prunes and
+    filters the Parquet scans like the DataFrame analyses do.
+    """
+    names = names or list(SCHEMAS)
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return names

@@ -127,3 +127,11 @@ def test_snapshot_round_trip(spark, data_root, workdir):
     write_current_snapshot(reports, f"{workdir}/current")
     back = spark.read.parquet(f"{workdir}/current").drop("occurred_year")
     assert sorted(back.select(*reports.columns).collect()) == sorted(current_reports(reports).collect())
+
+
+def test_tables_can_be_queried_with_sql(spark, data_root):
+    from blotter.sources.tables import register_views
+
+    register_views(spark, f"{data_root}/sf0.001", ["reports", "offense_codes"])
+    n = spark.sql("SELECT count(*) AS n FROM reports r LEFT SEMI JOIN offense_codes c ON r.code = c.code").first().n
+    assert 0 < n <= spark.table("reports").count()
