@@ -430,3 +430,15 @@ def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks holding at least 0.5% of current incidents."""
     return approx.approx_top_locations(_current(spark, tables_dir))
+
+
+# --- further analyses ---------------------------------------------------------------
+
+def block_repeat_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a block had three or more incidents of one offence family within 7 days."""
+    return hotspots.block_repeat_incidents(_current(spark, tables_dir))
+
+
+def area_month_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each beat-month's count against the same calendar month in other years."""
+    return seasonality.area_month_zscores(_current(spark, tables_dir), tables.areas(spark, tables_dir))

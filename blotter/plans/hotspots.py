@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import has_location, in_span, is_beat, ts
+from blotter.functions.columns import category_key, has_location, in_span, is_beat, ts
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 
 RECENT_AFTER = "2012-05-31 00:00:00"
@@ -93,3 +93,36 @@ WHERE occurred_at >= TIMESTAMP '2001-01-01' AND occurred_at < TIMESTAMP '2015-06
   AND location IS NOT NULL AND location <> ''
 GROUP BY location
 """
+
+
+def block_repeat_incidents(incidents: DataFrame, days: int = 7, min_count: int = 3,
+                           start: str = "2001-01-01", end: str = "2015-06-01") -> DataFrame:
+    """Hot-spot alerts: days on which a block's trailing ``days`` days hold ``min_count``+ incidents
+    of one offence family.
+
+    ``location, category, day, n_window`` for every day with incidents of that
+    block and cleaned category whose window ``[day - days + 1, day]`` reaches
+    the threshold. Incidents are first reduced to daily counts per block and
+    family, so the window runs over at most one row per day of the span for a
+    block however many incidents it has.
+    """
+    daily = (incidents.where(in_span("occurred_at", start, end) & has_location()
+                             & F.col("category").isNotNull())
+             .groupBy("location", category_key().alias("category"), F.to_date("occurred_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_day")))
+    trailing = (Window.partitionBy("location", "category").orderBy(F.unix_date("day"))
+                .rangeBetween(-(days - 1), 0))
+    return (daily.select("location", "category", "day", F.sum("n_day").over(trailing).alias("n_window"))
+            .where(F.col("n_window") >= min_count))
+
+
+BLOCK_REPEAT_INCIDENTS_SQL = f"""{_CUR},
+d AS (SELECT location, upper(trim(category)) AS category, CAST(occurred_at AS DATE) AS day, count(*) AS n_day
+      FROM current
+      WHERE occurred_at >= TIMESTAMP '2001-01-01' AND occurred_at < TIMESTAMP '2015-06-01'
+        AND location IS NOT NULL AND location <> '' AND category IS NOT NULL
+      GROUP BY 1, 2, 3),
+w AS (SELECT location, category, day, sum(n_day) OVER (PARTITION BY location, category ORDER BY day
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)::BIGINT AS n_window FROM d)
+SELECT * FROM w WHERE n_window >= 3
+"""

@@ -7,7 +7,7 @@ aggregated counts, never to the incidents themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import (hour_label, in_span, month_label, month_start,
@@ -185,3 +185,36 @@ c AS (SELECT district, CAST(date_trunc('month', occurred_at) AS DATE) AS month
       FROM current JOIN areas USING (area) WHERE {_SPAN})
 SELECT district, month, count(*)::BIGINT AS n FROM c GROUP BY ROLLUP (district, month)
 """
+
+
+def area_month_zscores(incidents: DataFrame, areas: DataFrame, start: str = SPAN_START,
+                       end: str = SPAN_END) -> DataFrame:
+    """How unusual each beat-month is against the same calendar month in other years.
+
+    Every beat of ``areas`` by every month of the span, zero-filled; ``mean``
+    and ``sd`` are the population mean and deviation of that beat's counts in
+    the same calendar month over the span's years, ``z = (n - mean) / sd``
+    (null when sd is 0). The statistics are windows over (beat, calendar
+    month), about fifteen cells each.
+    """
+    from blotter.operators.panels import monthly_grid
+
+    grid = monthly_grid(incidents, areas, start, end)
+    same_month = Window.partitionBy("area", F.month("month"))
+    mean = F.avg("n").over(same_month)
+    sd = F.stddev_pop("n").over(same_month)
+    return grid.select("area", "month", "n", mean.alias("mean"), sd.alias("sd"),
+                       F.try_divide(F.col("n") - mean, sd).alias("z"))
+
+
+AREA_MONTH_ZSCORES_SQL = f"""{_CUR},
+m AS (SELECT CAST(d AS DATE) AS month FROM generate_series(TIMESTAMP '2001-01-01', TIMESTAMP '2015-05-01',
+      INTERVAL 1 MONTH) t(d)),
+c AS (SELECT area, CAST(date_trunc('month', occurred_at) AS DATE) AS month, count(*) AS n FROM current
+      WHERE {_SPAN} GROUP BY 1, 2),
+g AS (SELECT a.area, m.month, coalesce(c.n, 0)::BIGINT AS n
+      FROM areas a CROSS JOIN m LEFT JOIN c ON c.area = a.area AND c.month = m.month),
+s AS (SELECT *, avg(n) OVER (PARTITION BY area, month(month)) AS mean,
+             stddev_pop(n) OVER (PARTITION BY area, month(month)) AS sd FROM g)
+SELECT area, month, n, mean, sd, CASE WHEN sd > 0 THEN (n - mean) / sd END AS z FROM s
+"""
