@@ -26,9 +26,9 @@ def data_quality_summary(reports: DataFrame, codes: DataFrame, start: str = SPAN
                          end: str = SPAN_END) -> DataFrame:
     """Rows of the raw report table breaking each rule: ``check, n`` (all ten checks).
 
-    Row-level flags are summed in a partial aggregate per version, then per
-    report, then globally, so distinct counts of versions and reports come from
-    the grouping itself rather than from separate distinct passes.
+    Row-level flags are summed per version, then per report, then globally, so
+    distinct counts of versions and reports come from the grouping itself
+    rather than from separate distinct passes.
     """
     catalog = broadcast_small(codes.select("code", F.lit(True).alias("_known")).distinct())
     occ = F.col("occurred_at")
@@ -40,7 +40,9 @@ def data_quality_summary(reports: DataFrame, codes: DataFrame, start: str = SPAN
         "unknown_code": F.col("_known").isNull(),
         "received_before_occurred": F.col("received_at") < occ,
     }
-    rows = reports.join(catalog, "code", "left")
+    # One shuffle on report_id serves both groupings (versions within a report,
+    # then reports); exact repeats are too rare for a map-side combine to pay.
+    rows = reports.join(catalog, "code", "left").repartition("report_id")
     per_version = (rows.groupBy("report_id", "received_at")
                    .agg(F.count(F.lit(1)).alias("rows"),
                         *[F.count_if(cond).alias(name) for name, cond in flags.items()]))
