@@ -54,8 +54,10 @@ def compare_periods(incidents: DataFrame, codes: list[str] | None = None, start:
               .groupBy("period")
               .agg(F.count(F.lit(1)).alias("n"),
                    F.count_if(F.col("code").isin(codes)).alias("n_category")))
-    spark = incidents.sparkSession
-    periods = spark.createDataFrame(list(days.items()), "period string, days int")
+    # The two-row period table is built from literals inside the JVM.
+    rows = F.array(*[F.struct(F.lit(p).alias("period"), F.lit(d).cast("int").alias("days"))
+                     for p, d in days.items()])
+    periods = incidents.sparkSession.range(1).select(F.inline(rows))
     n = F.coalesce(F.col("n"), F.lit(0))
     k = F.coalesce(F.col("n_category"), F.lit(0))
     rate = n / F.col("days")
