@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.versions import merge_versions
-from blotter.session import checkpoint_dir
+from blotter.operators.versions import current_reports, merge_versions
+from blotter.session import checkpoint_dir, scratch_path
 from blotter.sources import store
 from blotter.sources.report_lines import ParsedLines, batch_ledger, classify, parse_lines
 from blotter.sources.tables import REPORT_COLUMNS
@@ -138,3 +138,39 @@ def merge_into_table(spark: SparkSession, table_path: str, lines: DataFrame) ->
     """
     merged = merge_delivered(store.read(spark, table_path), lines)
     return store.replace(merged, table_path)
+
+
+def report_bucket(buckets: int) -> F.Column:
+    """The hash bucket of a report id; every version of a report lands in the same bucket."""
+    return F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int")
+
+
+def create_bucketed_table(reports: DataFrame, path: str, buckets: int = 256) -> None:
+    """Write the newest version of every report, partitioned into hash buckets of ``report_id``."""
+    (current_reports(reports).select(*REPORT_COLUMNS, report_bucket(buckets).alias("bucket"))
+     .repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def merge_into_buckets(spark: SparkSession, path: str, lines: DataFrame, buckets: int = 256) -> DataFrame:
+    """Upsert delivered versions into a bucketed report table, rewriting only touched buckets.
+
+    The delivered reports name a few buckets; only those partitions are read
+    (dynamic partition pruning on the bucket column), merged, staged under the
+    shared checkpoint folder and then swapped in with dynamic partition
+    overwrite, so the cost follows the delivery, not the table. Untouched
+    buckets are not rewritten. Re-running with the same lines rewrites the same
+    buckets with the same rows.
+    """
+    delivered = parse_lines(lines).rows.withColumn("bucket", report_bucket(buckets))
+    touched = delivered.select("bucket").distinct()
+    table = spark.read.parquet(path)
+    old = table.join(F.broadcast(touched), "bucket", "left_semi")
+    merged = (merge_versions(old.select(*REPORT_COLUMNS), delivered)
+              .withColumn("bucket", report_bucket(buckets)))
+    staging = scratch_path(spark, "merge-staging")
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    (spark.read.parquet(staging).select(*REPORT_COLUMNS, "bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+    return spark.read.parquet(path).select(*REPORT_COLUMNS)

@@ -177,3 +177,23 @@ def test_delivered_files_and_weather_csv(spark, workdir):
                  "2014-05-07,5,-4,-10\nnot a day,1,2,3\n")
     weather = {str(r.day): r.temp_mean for r in read_weather_csv(spark, f"{workdir}/weather.csv").collect()}
     assert weather == {"2014-04-29": 55, "2014-05-08": None, "2014-05-07": -4}
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, workdir):
+    from blotter.plans.ingest import create_bucketed_table, merge_into_buckets
+
+    tables = f"{data_root}/sf0.01"
+    reports = read_table(spark, tables, "reports")
+    # a small delivery (one file's first lines) touches only some buckets
+    all_lines = read_table(spark, tables, "report_lines")
+    first = all_lines.agg({"batch_id": "min"}).first()[0]
+    lines = all_lines.where(f"batch_id = {first} AND line_no <= 20")
+    path = f"{workdir}/bucketed"
+    create_bucketed_table(reports, path, buckets=64)
+    before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("bucket=")}
+    once = sorted(merge_into_buckets(spark, path, lines, buckets=64).collect())
+    assert once == sorted(merge_delivered(reports, lines).collect())
+    after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("bucket=")}
+    assert 0 < sum(before[d] != after[d] for d in before) < len(before)
+    twice = sorted(merge_into_buckets(spark, path, lines, buckets=64).collect())
+    assert twice == once
