@@ -109,8 +109,11 @@ class BatchIngest:
         if max_rounds is not None:
             rounds = min(rounds, max_rounds)
         for r in range(rounds):
-            ids = todo.where(F.col("round") == r).select("batch_id")
-            self._ingest(lines.join(F.broadcast(ids), "batch_id", "left_semi"))
+            # At most batches_per_round file ids: as a literal IN list the filter
+            # reaches the Parquet scan, where row-group statistics skip the lines
+            # of other files (files arrive in order, so their ids cluster).
+            ids = [row.batch_id for row in todo.where(F.col("round") == r).select("batch_id").collect()]
+            self._ingest(lines.where(F.col("batch_id").isin(ids)))
         ledger = self.ledger()
         if ledger is None:
             return self.spark.createDataFrame([], "batch_id bigint, file_name string, "
