@@ -31,7 +31,8 @@ HOMICIDE_CODES = ["0110", "0130", "0141", "0142"]
 # Code prefixes of violent offences.
 VIOLENT_PREFIXES = ["01", "02", "03", "04", "05"]
 
-BEAT_PATTERN = "^[0-9]{4}$"
+# \z, not $: in Java patterns $ also matches before a final line break
+BEAT_PATTERN = r"^[0-9]{4}\z"
 
 
 def ts(value: str | dt.datetime) -> Column:
@@ -142,7 +143,7 @@ def pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Co
 
 # MM/DD/YYYY hh:mm:ss AM/PM with one- or two-digit parts; hour 1-12, minute and second 0-59.
 US_TIMESTAMP_STRICT = (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} (?:0?[1-9]|1[0-2]):[0-5]?[0-9]:[0-5]?[0-9]"
-                       r" [AaPp][Mm]$")
+                       r" [AaPp][Mm]\z")
 
 
 def parse_us_timestamp(col: Column) -> Column:

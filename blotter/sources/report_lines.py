@@ -25,9 +25,9 @@ from blotter.functions.columns import parse_us_timestamp
 HEADER = "id,case_number,occurred,block,code,category,description,place,arrest,domestic,area,updated"
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _SPLIT = rf",({_FIELD})"
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 ROW_COLUMNS = ["report_id", "case_number", "occurred_at", "location", "code", "category",
                "description", "place_kind", "arrested", "domestic", "area", "received_at",
@@ -70,7 +70,8 @@ def classify(lines: DataFrame) -> DataFrame:
     Adds ``text`` (the line without one trailing CR), ``kind``, ``reason`` (for
     invalid lines) and the parsed columns of ``ROW_COLUMNS``.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    # \z is the very end of the text; $ would also match before a final CR
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
     base = (lines.withColumn("text", text)
             .withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("text")),
                                                         F.lit(_SPLIT), 1)))

@@ -197,3 +197,12 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, workdir)
     assert 0 < sum(before[d] != after[d] for d in before) < len(before)
     twice = sorted(merge_into_buckets(spark, path, lines, buckets=64).collect())
     assert twice == once
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    # Made-up line ending in two carriage returns: the second-to-last one stays in the area field.
+    parsed = ingest(_lines(spark, [(1, 1, GOOD[:-len("07:40:25 AM")] + "07:40:25 AM\r\r"),
+                                   (1, 2, GOOD.replace(",0101,", ",0101\r,") + "\r")]))
+    assert [r.line_no for r in parsed.rows.collect()] == [2]
+    assert parsed.rows.first().area == "0101\r"
+    assert [r.reason for r in parsed.quarantine.collect()] == ["bad updated time"]
