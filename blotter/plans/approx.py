@@ -54,13 +54,14 @@ def approx_top_locations(incidents: DataFrame, share: float = 0.005) -> DataFram
     """Blocks holding at least ``share`` of all current incidents, with their counts.
 
     Per-block counts come from a partial-then-final aggregate (a hot block is
-    reduced inside each map task), the total from one scalar aggregate; the
-    counts are exact, which the estimate allows.
+    reduced inside each map task); the total is a lazy scalar subquery, so the
+    whole analysis stays one declarative plan. The counts are exact, which
+    the estimate allows.
     """
-    usable = incidents.where(has_location())
-    total = incidents.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return (usable.groupBy("location").agg(F.count(F.lit(1)).alias("n_est"))
-            .where(F.col("n_est") >= F.lit(share * total)))
+    total = incidents.agg(F.count(F.lit(1))).scalar()
+    return (incidents.where(has_location())
+            .groupBy("location").agg(F.count(F.lit(1)).alias("n_est"))
+            .where(F.col("n_est") >= F.lit(share) * total))
 
 
 APPROX_TOP_LOCATIONS_SQL = f"""WITH current AS ({CURRENT_REPORTS_SQL})
