@@ -387,8 +387,8 @@ def stream_hourly_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Streaming per-beat hourly counts that move reports on new versions."""
     reports = _report_stream(spark, tables_dir)
     return _run_stream(spark, "hourly-counts",
-                       lambda out, ck: streams.start_hourly_area_counts(reports, out, ck),
-                       streams.read_hourly_area_counts)
+                       lambda out, ck: streams.start_current_cells(reports, out, ck),
+                       streams.read_current_cell_counts)
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

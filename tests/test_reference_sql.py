@@ -26,7 +26,6 @@ def _pairs():
 
 
 PAIRS = _pairs()
-FAST = {"stream_hourly_area_counts"}
 
 
 def test_every_reference_query_has_a_job():
@@ -36,8 +35,6 @@ def test_every_reference_query_has_a_job():
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_matches_reference(spark, data_root, scale, name, sql):
-    if scale == "odd" and name in FAST:
-        pytest.skip("covered at sf0.01; the per-report state stream is slow to repeat")
     tables = f"{data_root}/{scale}"
     df = getattr(jobs, name)(spark, tables)
     names, expected = duck_rows(tables, sql)
