@@ -42,8 +42,7 @@ def all_pairs(vectors: DataFrame, block: int = 64) -> DataFrame:
     ``vectors`` has ``area, slot, counts, sx, sxx`` (see ``panels.area_vectors``).
     """
     blocks = vectors.withColumn("_b", (F.col("slot") / block).cast("int"))
-    last = F.max("_b").over(Window.partitionBy())
-    blocks = blocks.withColumn("_nb", last)
+    blocks = blocks.withColumn("_nb", blocks.agg(F.max("_b")).scalar())
     left = blocks.select("*", F.col("_b").alias("bi"),
                          F.explode(F.sequence(F.col("_b"), F.col("_nb"))).alias("bj"))
     right = blocks.select("*", F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("bi"),
