@@ -19,7 +19,8 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for path in sorted(glob.glob(f"{tables_dir}/*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        source = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
