@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import current_reports, merge_versions
@@ -60,18 +60,21 @@ class BatchIngest:
                 return None
             raise
 
-    def pending(self, lines: DataFrame) -> DataFrame:
-        """Unfinished batches in arrival order: ``batch_id, arrived_at, seq``.
+    def files(self, lines: DataFrame) -> DataFrame:
+        """Every delivered file once: ``batch_id, arrived_at`` (one row per file)."""
+        return lines.groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at"))
 
-        One row per delivered file; ``seq`` numbers them 0.. by
-        ``(arrived_at, batch_id)`` (a window over the file list, not the lines).
+    def _next(self, files: DataFrame) -> list[int]:
+        """Ids of the next ``batches_per_round`` unfinished files in arrival order.
+
+        A distributed top-N over the file list (each task keeps its N first);
+        at most N ids come back.
         """
-        batches = lines.groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at"))
         done = self.ledger()
         if done is not None:
-            batches = batches.join(done.select("batch_id"), "batch_id", "left_anti")
-        order = Window.orderBy("arrived_at", "batch_id")
-        return batches.withColumn("seq", F.row_number().over(order) - 1)
+            files = files.join(done.select("batch_id"), "batch_id", "left_anti")
+        nxt = files.orderBy("arrived_at", "batch_id").limit(self.batches_per_round)
+        return [row.batch_id for row in nxt.select("batch_id").collect()]
 
     def _ingest(self, chunk: DataFrame) -> None:
         classified = classify(chunk).persist()
@@ -92,28 +95,25 @@ class BatchIngest:
             classified.unpersist()
 
     def run(self, lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
-        """Ingest pending batches round by round in arrival order; return the ledger.
+        """Ingest unfinished files round by round in arrival order; return the ledger.
 
-        The pending file list is computed once per run and checkpointed (one
-        row per file); each round ingests the next ``batches_per_round`` files. A run
-        may stop after any round (or ``max_rounds``); the next run starts from
-        the ledger.
+        The file list is derived from the lines once per run and checkpointed;
+        each round asks it, against the ledger, for the next
+        ``batches_per_round`` files and ingests their lines. A run may stop
+        after any round (or ``max_rounds``); the next run starts from the ledger.
         """
         checkpoint_dir(self.spark)
-        # Checkpointed, not cached: the plan is frozen on reliable storage, so a
-        # lost executor cannot recompute it against a ledger that has moved on.
-        todo = self.pending(lines).select(
-            "batch_id", F.floor(F.col("seq") / self.batches_per_round).alias("round")).checkpoint()
-        last = todo.agg(F.max("round").alias("r")).first()["r"]
-        rounds = 0 if last is None else int(last) + 1
-        if max_rounds is not None:
-            rounds = min(rounds, max_rounds)
-        for r in range(rounds):
-            # At most batches_per_round file ids: as a literal IN list the filter
+        files = self.files(lines).checkpoint()
+        rounds = 0
+        while max_rounds is None or rounds < max_rounds:
+            ids = self._next(files)
+            if not ids:
+                break
+            # At most batches_per_round ids: as a literal IN list the filter
             # reaches the Parquet scan, where row-group statistics skip the lines
             # of other files (files arrive in order, so their ids cluster).
-            ids = [row.batch_id for row in todo.where(F.col("round") == r).select("batch_id").collect()]
             self._ingest(lines.where(F.col("batch_id").isin(ids)))
+            rounds += 1
         ledger = self.ledger()
         if ledger is None:
             return self.spark.createDataFrame([], "batch_id bigint, file_name string, "
