@@ -15,7 +15,7 @@ __all__ = [
     "MONTH_LABELS", "WEEKDAY_LABELS", "HOUR_LABELS", "HOMICIDE_CODES", "VIOLENT_PREFIXES",
     "ts", "day", "is_beat", "has_location", "category_key", "month_label", "weekday_label",
     "hour_label", "month_start", "week_index", "in_span", "days_between", "ratio",
-    "pearson", "parse_us_timestamp", "as_instant", "as_wall_clock",
+    "pearson", "parse_us_timestamp", "as_instant", "as_wall_clock", "hour_start",
 ]
 
 # Short month names used as chart labels, January first.
@@ -117,6 +117,12 @@ def as_wall_clock(col: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col), ts(_EPOCH))
 
 
+def hour_start(col: Column) -> Column:
+    """Wall-clock time truncated to the hour, as TIMESTAMP_NTZ, without passing through a zone."""
+    micros = F.timestamp_diff("MICROSECOND", ts(_EPOCH), col)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(3_600_000_000)), ts(_EPOCH))
+
+
 def days_between(start: str, end: str) -> int:
     """Whole days from ``start`` to ``end`` (dates as ISO text)."""
     return (dt.date.fromisoformat(end[:10]) - dt.date.fromisoformat(start[:10])).days

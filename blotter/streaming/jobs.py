@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blotter.functions.columns import as_instant, as_wall_clock, has_location, is_beat
+from blotter.functions.columns import as_instant, as_wall_clock, has_location, hour_start, is_beat
 from blotter.sources.report_lines import QUARANTINE_COLUMNS, ROW_COLUMNS, parse_lines
 from blotter.streaming import sinks
 
@@ -136,7 +136,7 @@ def start_current_cells(reports: DataFrame, out: str, checkpoint: str,
     explicit -1/+1 change events for consumers that need them.
     """
     cell = F.struct(F.when(is_beat("area") & F.col("occurred_at").isNotNull(), F.col("area")).alias("area"),
-                    F.date_trunc("hour", F.col("occurred_at")).alias("window_start"))
+                    hour_start(F.col("occurred_at")).alias("window_start"))
     newest = (reports.groupBy("report_id")
               .agg(F.max("received_at").alias("received_at"), F.max_by(cell, "received_at").alias("cell"))
               .select("report_id", "received_at", "cell.area", "cell.window_start"))
