@@ -103,15 +103,21 @@ def test_timestamp_parsing(spark, text, expected):
     assert got == expected
 
 
+ZONE_JOBS = ["temporal_profile", "daily_totals", "late_report_share", "rolling_area_counts",
+             "weekly_forecast", "stream_hourly_area_counts", "ingest_report_lines"]
+
+
 def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     from blotter import jobs
 
     tables = f"{data_root}/sf0.01"
-    before = sorted(jobs.temporal_profile(spark, tables).collect())
+    before = {name: sorted(getattr(jobs, name)(spark, tables).collect()) for name in ZONE_JOBS}
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
+        # a zone with daylight saving and a half-hour shift
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Lord_Howe")
+        after = {name: sorted(getattr(jobs, name)(spark, tables).collect()) for name in ZONE_JOBS}
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        after = sorted(jobs.temporal_profile(spark, tables).collect())
         parsed = spark.range(1).select(parse_us_timestamp(F.lit("03/13/2011 02:30:00 AM")).alias("x")).first().x
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
