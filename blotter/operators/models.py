@@ -106,3 +106,19 @@ def fit_gradient_descent(weekly: DataFrame, steps: int = 100, tolerance: float =
             .select("area", "weeks", F.col("_fit.w").alias("weight"),
                     F.col("_fit.t").cast("int").alias("iterations"), "train_mse",
                     (F.col("_fit.w") * F.col("_z_last")).alias("forecast")))
+
+
+def forecast_next(fitted: DataFrame, next_week: DataFrame | float) -> DataFrame:
+    """Apply fitted per-beat models to a supplied next-week temperature.
+
+    ``fitted`` comes from ``fit_linear``. ``next_week`` is either one
+    temperature for every beat (a city-wide forecast) or a DataFrame of
+    ``area, temp_mean`` (beats without a value get no row). Returns
+    ``area, next_week, temp_mean, forecast``.
+    """
+    if isinstance(next_week, DataFrame):
+        rows = fitted.join(next_week.select("area", "temp_mean"), "area")
+    else:
+        rows = fitted.withColumn("temp_mean", F.lit(float(next_week)))
+    return rows.select("area", "next_week", "temp_mean",
+                       (F.col("intercept") + F.col("slope") * F.col("temp_mean")).alias("forecast"))

@@ -158,3 +158,13 @@ def test_weekly_panel_averages_days_not_incidents(spark):
     assert got == [("0101", 0, 54.0, 3), ("0101", 1, -4.0, 1)]
     violent = sorted(tuple(r) for r in forecast.weekly_area_panel(forecast.violent_only(inc), weather).collect())
     assert violent == [("0101", 0, 54.0, 2)]
+
+
+def test_forecast_for_a_supplied_temperature(spark):
+    fitted = models.fit_linear(_weekly(spark))
+    city = {r.area: r.forecast for r in models.forecast_next(fitted, 50.0).collect()}
+    assert city["0001"] == pytest.approx(710 / 3000 * 50)
+    per_beat = spark.createDataFrame([("0001", 20.0)], "area string, temp_mean double")
+    got = models.forecast_next(fitted, per_beat).collect()
+    assert [(r.area, r.next_week) for r in got] == [("0001", 4)]
+    assert got[0].forecast == pytest.approx(710 / 3000 * 20)
