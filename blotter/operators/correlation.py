@@ -16,6 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import pearson
+from blotter.session import checkpoint_dir
+
+
+def _materialize(vectors: DataFrame) -> DataFrame:
+    """Checkpoint the beat vectors (one small row per beat) before they are read several times.
+
+    Both join sides and the block count read them; without this the whole
+    chain from the report table would run once per read.
+    """
+    checkpoint_dir(vectors.sparkSession)
+    return vectors.checkpoint()
 
 
 def _dot(a: str, b: str) -> F.Column:
@@ -41,6 +52,7 @@ def all_pairs(vectors: DataFrame, block: int = 64) -> DataFrame:
 
     ``vectors`` has ``area, slot, counts, sx, sxx`` (see ``panels.area_vectors``).
     """
+    vectors = _materialize(vectors)
     blocks = vectors.withColumn("_b", (F.col("slot") / block).cast("int"))
     blocks = blocks.withColumn("_nb", blocks.agg(F.max("_b")).scalar())
     left = blocks.select("*", F.col("_b").alias("bi"),
@@ -63,6 +75,7 @@ def edge_pairs(vectors: DataFrame, edges: DataFrame) -> DataFrame:
             .select(F.least("area_a", "area_b").alias("area_a"),
                     F.greatest("area_a", "area_b").alias("area_b"))
             .distinct())
+    vectors = _materialize(vectors)
     pairs = norm.join(_side(vectors, "a"), "area_a").join(_side(vectors, "b"), "area_b")
     return _score(pairs)
 
