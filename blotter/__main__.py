@@ -1,8 +1,11 @@
-"""Command line: list the analyses, or run one and write its result.
+"""Command line: list the analyses, run one, snapshot current reports, or run a stream.
 
     python -m blotter list
     python -m blotter run monthly_seasonality --tables /data/tables --out /data/out/seasonality
     python -m blotter run monthly_area_panel --tables /data/tables --out /data/panel --format parquet
+    python -m blotter snapshot --tables /data/tables --out /data/current_reports
+    python -m blotter stream hourly_counts --source /data/landing/reports --out /data/hourly \
+        --checkpoint /shared/checkpoints/hourly [--once]
 """
 
 from __future__ import annotations
@@ -11,8 +14,22 @@ import argparse
 import inspect
 
 from blotter import jobs
+from blotter.operators.versions import write_current_snapshot
 from blotter.session import build_session
+from blotter.sources import tables
 from blotter.sources.sinks import write_result, write_table
+from blotter.streaming import jobs as streams
+from blotter.streaming import sinks
+
+# Streams by name: (source table, start function).
+STREAMS = {
+    "line_ingest": ("report_lines", streams.start_line_ingest),
+    "hourly_counts": ("reports", streams.start_current_cells),
+    "hourly_changes": ("reports", streams.start_hourly_area_counts),
+    "late_arrivals": ("reports", streams.start_late_arrivals),
+    "new_locations": ("reports", streams.start_new_locations),
+    "watermarked_counts": ("reports", streams.start_watermarked_counts),
+}
 
 
 def _analyses() -> dict:
@@ -30,6 +47,17 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="where to write the result; printed when omitted")
     run.add_argument("--format", default="csv", choices=["csv", "parquet"])
     run.add_argument("--master", default=None)
+    snap = sub.add_parser("snapshot")
+    snap.add_argument("--tables", required=True)
+    snap.add_argument("--out", required=True)
+    snap.add_argument("--master", default=None)
+    stream = sub.add_parser("stream")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("--source", required=True, help="folder the Parquet files arrive in")
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress and state")
+    stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     analyses = _analyses()
@@ -39,6 +67,14 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:32s} {doc[0] if doc else ''}")
         return
     spark = build_session(args.master)
+    if args.command == "snapshot":
+        write_current_snapshot(tables.reports(spark, args.tables), args.out)
+        return
+    if args.command == "stream":
+        table, start = STREAMS[args.name]
+        source = sinks.source(spark, args.source, table)
+        start(source, args.out, args.checkpoint, available_now=args.once).awaitTermination()
+        return
     df = analyses[args.name](spark, args.tables)
     if args.out is None:
         df.show(50, truncate=False)
