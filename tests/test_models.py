@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.operators import correlation, graph, models
 from blotter.plans import comovement, forecast
