@@ -126,8 +126,9 @@ def test_streams_survive_restarts(spark, data_root, workdir):
         assert diff(read(spark, o).collect(), expected) is None
 
 
-def test_stream_line_ingest_equals_batch_ingest(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_line_ingest_equals_batch_ingest(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     got = jobs.stream_line_ingest(spark, tables).collect()
     assert diff(got, brute.ingest(f"{tables}/report_lines.parquet")) is None
 
