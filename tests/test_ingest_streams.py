@@ -209,3 +209,18 @@ def test_only_one_trailing_carriage_return_is_dropped(spark):
     assert [r.line_no for r in parsed.rows.collect()] == [2]
     assert parsed.rows.first().area == "0101\r"
     assert [r.reason for r in parsed.quarantine.collect()] == ["bad updated time"]
+
+
+def test_stream_line_ingest_survives_restarts_and_redelivery(spark, data_root, workdir):
+    tables = f"{data_root}/sf0.01"
+    lines = read_table(spark, tables, "report_lines")
+    ids = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())
+    landing, out, ck = f"{workdir}/lines", f"{workdir}/rows", f"{workdir}/ck"
+    # each delivered file lands on its own; the first one lands a second time
+    for i, batch in enumerate(ids + ids[:1]):
+        lines.where(f"batch_id = {batch}").write.parquet(f"{landing}/drop{i}")
+        q = streams.start_line_ingest(sinks.source(spark, f"{landing}/drop*", "report_lines"), out, ck)
+        q.awaitTermination()
+        assert q.exception() is None
+    got = streams.read_line_ingest(spark, out).collect()
+    assert diff(got, brute.ingest(f"{tables}/report_lines.parquet")) is None
