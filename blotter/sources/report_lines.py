@@ -72,7 +72,10 @@ def classify(lines: DataFrame) -> DataFrame:
     """
     # \z is the very end of the text; $ would also match before a final CR
     text = F.regexp_replace(F.col("line"), "\r\\z", "")
-    base = (lines.withColumn("text", text)
+    # Hash the raw lines on the line key first: this is the one shuffle the
+    # de-duplication needs, it moves the raw text rather than parsed rows, and
+    # parsing then runs spread over all partitions whatever the file layout.
+    base = (lines.repartition("batch_id", "line_no").withColumn("text", text)
             .withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("text")),
                                                         F.lit(_SPLIT), 1)))
     base = base.select("*", *[_unquoted(i).alias(f"_f{i}") for i in range(1, 13)])
