@@ -141,3 +141,15 @@ def test_tables_can_be_queried_with_sql(spark, data_root):
     register_views(spark, f"{data_root}/sf0.001", ["reports", "offense_codes"])
     n = spark.sql("SELECT count(*) AS n FROM reports r LEFT SEMI JOIN offense_codes c ON r.code = c.code").first().n
     assert 0 < n <= spark.table("reports").count()
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("2011-03-13 02:30:00", "2011-03-13 02:00:00"),
+    ("1999-12-31 23:59:59.999999", "1999-12-31 23:00:00"),
+    ("1960-01-01 00:10:00", "1960-01-01 00:00:00"),
+])
+def test_hour_start_is_zone_free(spark, text, expected):
+    from blotter.functions.columns import hour_start
+
+    got = spark.range(1).select(hour_start(F.lit(text).cast("timestamp_ntz")).alias("h")).first().h
+    assert got == t(expected)
