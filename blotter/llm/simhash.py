@@ -127,12 +127,9 @@ def linked_fingerprints(distinct: DataFrame, plan: list[tuple[int, list[int]]],
     ``distinct``: ``id, bits`` with no fingerprint twice.
     """
     def keyed(variants: bool) -> DataFrame:
-        parts = []
-        for part, (mask, flips) in enumerate(plan):
-            own = F.col("bits").bitwiseAND(F.lit(mask))
-            values = F.array(*[own.bitwiseXOR(F.lit(f)) for f in (flips if variants else [0])])
-            parts.append(F.transform(values, lambda v, p=part: F.struct(F.lit(p).alias("part"), v.alias("value"))))
-        return distinct.select("id", "bits", F.explode(F.concat(*parts)).alias("key")).select("id", "bits", "key.*")
+        keys = [F.struct(F.lit(part).alias("part"), F.col("bits").bitwiseAND(F.lit(mask)).bitwiseXOR(F.lit(flip)).alias("value"))
+                for part, (mask, flips) in enumerate(plan) for flip in (flips if variants else [0])]
+        return distinct.select("id", "bits", F.explode(F.array(*keys)).alias("key")).select("id", "bits", "key.*")
 
     index, probes = keyed(False).alias("a"), keyed(True).alias("b")
     near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_bits
