@@ -109,7 +109,8 @@ def as_instant(col: Column) -> Column:
     Streaming watermarks and time windows need TIMESTAMP; mapping through UTC
     keeps every wall-clock hour and day boundary where it was.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ts(_EPOCH), col))
+    return F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
+                            F.date_part(F.lit("SECOND"), col), F.lit("UTC"))
 
 
 def as_wall_clock(col: Column) -> Column:
@@ -117,10 +118,14 @@ def as_wall_clock(col: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col), ts(_EPOCH))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one wall-clock time to another, whatever the session zone."""
+    return F.unix_micros(as_instant(end)) - F.unix_micros(as_instant(start))
+
+
 def hour_start(col: Column) -> Column:
     """Wall-clock time truncated to the hour, as TIMESTAMP_NTZ, without passing through a zone."""
-    micros = F.timestamp_diff("MICROSECOND", ts(_EPOCH), col)
-    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(3_600_000_000)), ts(_EPOCH))
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))
 
 
 def days_between(start: str, end: str) -> int:
@@ -133,6 +138,10 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def exact(col: Column) -> Column:
+    """A whole number as a decimal whose squares and sums of squares don't overflow."""
+    return col.cast("decimal(38,0)")
+
 
 def pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     """Pearson's r from exact integer moment sums; null when either series is constant.
@@ -140,6 +149,7 @@ def pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Co
     (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2)). The integer parts are
     exact, so r does not depend on summation order or partitioning.
     """
+    n, sx, sy, sxx, syy, sxy = (exact(c) for c in (n, sx, sy, sxx, syy, sxy))
     cov = n * sxy - sx * sy
     vx = n * sxx - sx * sx
     vy = n * syy - sy * sy

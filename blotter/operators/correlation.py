@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import pearson
+from blotter.functions.columns import exact, pearson
 from blotter.session import checkpoint_dir
 
 
@@ -30,8 +30,8 @@ def _materialize(vectors: DataFrame) -> DataFrame:
 
 
 def _dot(a: str, b: str) -> F.Column:
-    products = F.zip_with(F.col(a), F.col(b), lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+    products = F.zip_with(F.col(a), F.col(b), lambda x, y: exact(exact(x) * y))
+    return F.aggregate(products, exact(F.lit(0)), lambda acc, v: exact(acc + v))
 
 
 def _score(pairs: DataFrame) -> DataFrame:

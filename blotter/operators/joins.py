@@ -1,4 +1,4 @@
-"""Join helpers: broadcast only behind a size check, calendars of a span."""
+"""Calendars of a span, for joins."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import day
 
-# Dimension tables (beats, codes, weather days, borders) stay far below this.
-DIMENSION_ROWS = 200_000
-
-
-def broadcast_small(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the join is
-    left to the planner (sort-merge, or adaptive broadcast if it turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One row per day in ``[start, end)``; size is fixed by the span, not the data."""

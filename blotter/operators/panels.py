@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import day, in_span, is_beat, month_start, ts, week_index
-from blotter.operators.joins import broadcast_small
+from blotter.functions.columns import exact, day, in_span, is_beat, month_start, ts, week_index
 
 MONTHS_START = "2011-01-01"
 MONTHS_END = "2015-06-01"
@@ -56,7 +55,7 @@ def area_vectors(incidents: DataFrame, start: str = MONTHS_START, end: str = MON
                .agg(F.count(F.lit(1)).alias("_m"),
                     F.array_sort(F.collect_list(F.struct("month", "n"))).alias("_cells"),
                     F.sum("n").cast("bigint").alias("sx"),
-                    F.sum(F.col("n") * F.col("n")).cast("bigint").alias("sxx"))
+                    F.sum(exact(exact(F.col("n")) * F.col("n"))).alias("sxx"))
                .where(F.col("_m") == months))
     slot = F.row_number().over(Window.orderBy("area")) - 1
     return vectors.select("area", slot.cast("int").alias("slot"),
@@ -102,7 +101,7 @@ def daily_panel(incidents: DataFrame, weather: DataFrame, since: str = WEEKS_ANC
     counts = (incidents.where(is_beat("area") & (F.col("occurred_at") >= ts(since)))
               .groupBy("area", F.to_date("occurred_at").alias("day"))
               .agg(F.count(F.lit(1)).alias("n")))
-    days = broadcast_small(weather.where(F.col("day") >= day(since)).select("day", "temp_mean"))
+    days = weather.where(F.col("day") >= day(since)).select("day", "temp_mean")
     return counts.join(days, "day").select("area", "day", "n", "temp_mean")
 
 
@@ -160,10 +159,10 @@ def weekly_anomalies(incidents: DataFrame, anchor: str = WEEKS_ANCHOR, end: str
               .agg(F.count(F.lit(1)).alias("n")))
     per_area = Window.partitionBy("area")
     s1 = F.sum("n").over(per_area)
-    s2 = F.sum(F.col("n") * F.col("n")).over(per_area)
+    s2 = exact(F.sum(exact(exact(F.col("n")) * F.col("n"))).over(per_area))
     mean = s1 / F.lit(weeks)
     # Population variance from exact integer sums: (W*S2 - S1^2) / W^2.
-    var = (F.lit(weeks) * s2 - s1 * s1).cast("double") / F.lit(float(weeks * weeks))
+    var = (F.lit(weeks) * s2 - exact(s1) * exact(s1)).cast("double") / F.lit(float(weeks * weeks))
     scored = counts.select("area", "week", "n", mean.alias("mean"), F.sqrt(var).alias("sd"))
     return scored.where(F.col("n") > F.col("mean") + sigmas * F.col("sd"))
 

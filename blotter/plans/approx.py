@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import has_location, in_span, is_beat
+from blotter.functions.columns import micros_between, has_location, in_span, is_beat
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 
 
@@ -41,7 +41,7 @@ def approx_lag_quantiles(incidents: DataFrame, quantiles=(0.5, 0.9, 0.99), accur
 
     ``accuracy`` bounds the rank error at ``n / accuracy`` per year.
     """
-    lag = F.timestamp_diff("MICROSECOND", F.col("occurred_at"), F.col("received_at")) / F.lit(3_600_000_000.0)
+    lag = micros_between(F.col("occurred_at"), F.col("received_at")) / F.lit(3_600_000_000.0)
     q = F.percentile_approx(lag, list(quantiles), accuracy)
     return (incidents.where(in_span("occurred_at", start, end))
             .groupBy(F.year("occurred_at").cast("int").alias("year"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import category_key, day, in_span, is_beat, ratio
-from blotter.operators.joins import broadcast_small, calendar
+from blotter.functions.columns import micros_between, category_key, day, in_span, is_beat, ratio
+from blotter.operators.joins import calendar
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 
 SPAN_START = "2001-01-01"
@@ -30,7 +30,7 @@ def data_quality_summary(reports: DataFrame, codes: DataFrame, start: str = SPAN
     distinct counts of versions and reports come from the grouping itself
     rather than from separate distinct passes.
     """
-    catalog = broadcast_small(codes.select("code", F.lit(True).alias("_known")).distinct())
+    catalog = codes.select("code", F.lit(True).alias("_known")).distinct()
     occ = F.col("occurred_at")
     flags = {
         "null_occurred": occ.isNull(),
@@ -42,10 +42,12 @@ def data_quality_summary(reports: DataFrame, codes: DataFrame, start: str = SPAN
     }
     # One shuffle on report_id serves both groupings (versions within a report,
     # then reports); exact repeats are too rare for a map-side combine to pay.
-    rows = reports.join(catalog, "code", "left").repartition("report_id")
+    # Only the keys and the flags are shuffled, not the texts that they test.
+    rows = (reports.join(catalog, "code", "left")
+            .select("report_id", "received_at", *[cond.alias(name) for name, cond in flags.items()]).repartition("report_id"))
     per_version = (rows.groupBy("report_id", "received_at")
                    .agg(F.count(F.lit(1)).alias("rows"),
-                        *[F.count_if(cond).alias(name) for name, cond in flags.items()]))
+                        *[F.count_if(F.col(name)).alias(name) for name in flags]))
     per_report = (per_version.groupBy("report_id")
                   .agg(F.count(F.lit(1)).alias("versions"),
                        *[F.sum(c).alias(c) for c in ["rows", *flags]]))
@@ -73,7 +75,7 @@ def invalid_area_values(incidents: DataFrame) -> DataFrame:
 
 def unknown_codes(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     """Codes of current reports missing from the catalog, compared exactly."""
-    catalog = broadcast_small(codes.select("code"))
+    catalog = codes.select("code")
     return (incidents.where(F.col("code").isNotNull())
             .join(catalog, "code", "left_anti")
             .groupBy("code")
@@ -95,7 +97,7 @@ def shared_case_numbers(incidents: DataFrame) -> DataFrame:
 
 
 def lag_micros() -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.col("occurred_at"), F.col("received_at"))
+    return micros_between(F.col("occurred_at"), F.col("received_at"))
 
 
 def late_report_share(incidents: DataFrame, late_days: int = 30, start: str = SPAN_START,
@@ -113,7 +115,7 @@ def late_report_share(incidents: DataFrame, late_days: int = 30, start: str = SP
 
 def reports_outside_area_window(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     """Reports filed under a beat before it opened or on or after it was retired."""
-    beats = broadcast_small(areas.select("area", "active_from", "active_to"))
+    beats = areas.select("area", "active_from", "active_to")
     d = F.to_date("occurred_at")
     outside = (d < F.col("active_from")) | (F.col("active_to").isNotNull() & (d >= F.col("active_to")))
     return (incidents.where(F.col("occurred_at").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import (hour_label, in_span, month_label, month_start,
                                        weekday_label)
-from blotter.operators.joins import broadcast_small, calendar, month_calendar
+from blotter.operators.joins import calendar, month_calendar
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 
 SPAN_START = "2001-01-01"
@@ -117,7 +117,7 @@ def district_month_rollup(incidents: DataFrame, areas: DataFrame, start: str = S
     cells = (_in_span(incidents, start, end)
              .groupBy("area", month_start("occurred_at").alias("month"))
              .agg(F.count(F.lit(1)).alias("n")))
-    beats = broadcast_small(areas.select("area", "district"))
+    beats = areas.select("area", "district")
     return (cells.join(beats, "area")
             .rollup("district", "month")
             .agg(F.sum("n").cast("bigint").alias("n")))
