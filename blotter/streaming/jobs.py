@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blotter.functions.columns import as_instant, as_wall_clock, has_location, hour_start, is_beat
+from blotter.functions.columns import micros_between, as_instant, as_wall_clock, has_location, hour_start, is_beat
 from blotter.sources.report_lines import QUARANTINE_COLUMNS, ROW_COLUMNS, parse_lines
 from blotter.streaming import sinks
 
@@ -25,19 +25,16 @@ DAY_MICROS = 86_400_000_000
 
 # --- delivered files ------------------------------------------------------------------
 
-def start_line_ingest(lines: DataFrame, out: str, checkpoint: str, lateness: str = "7 days",
+def start_line_ingest(lines: DataFrame, out: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Parse arriving delivered lines into typed rows and a quarantine, exactly once.
 
-    Copies of a line (same ``batch_id, line_no``, hence the same arrival time)
-    are dropped by streaming de-duplication whose state expires once the
-    arrival-time watermark passes ``lateness``. Each micro-batch is parsed with
+    Copies of a line (same ``batch_id, line_no``) are dropped by streaming
+    de-duplication. Its state never expires, because files may land in any
+    order: it holds one key for each line. Each micro-batch is parsed with
     the batch parser and written to ``rows/`` and ``quarantine/`` epoch folders.
     """
-    deduped = (lines.withColumn("_event", as_instant(F.col("arrived_at")))
-               .withWatermark("_event", lateness)
-               .dropDuplicates(["batch_id", "line_no", "_event"])
-               .drop("_event"))
+    deduped = lines.dropDuplicates(["batch_id", "line_no"])
 
     def write(batch: DataFrame, epoch: int) -> None:
         parsed = parse_lines(batch)
@@ -153,18 +150,16 @@ def read_current_cell_counts(spark, out: str) -> DataFrame:
 
 # --- late arrivals per day --------------------------------------------------------------
 
-def start_late_arrivals(reports: DataFrame, out: str, checkpoint: str, lateness: str = "2 days",
+def start_late_arrivals(reports: DataFrame, out: str, checkpoint: str,
                         late_days: int = 30, available_now: bool = True) -> StreamingQuery:
     """Per day of arrival: versions received and those more than ``late_days`` after the incident.
 
     Repeated deliveries of a version are dropped by streaming de-duplication on
-    ``(report_id, received_at)``, whose state expires with the arrival-time
-    watermark. Day counts are emitted in update mode.
+    ``(report_id, received_at)``. Its state never expires, so that versions
+    count in whatever order they land. Day counts are emitted in update mode.
     """
-    versions = (reports.withColumn("_event", as_instant(F.col("received_at")))
-                .withWatermark("_event", lateness)
-                .dropDuplicates(["report_id", "received_at", "_event"]))
-    lag = F.timestamp_diff("MICROSECOND", F.col("occurred_at"), F.col("received_at"))
+    versions = reports.dropDuplicates(["report_id", "received_at"])
+    lag = micros_between(F.col("occurred_at"), F.col("received_at"))
     daily = (versions.groupBy(F.to_date("received_at").alias("received_day"))
              .agg(F.count(F.lit(1)).alias("versions"),
                   F.count_if(F.col("occurred_at").isNotNull() & (lag > late_days * DAY_MICROS)).alias("late")))
