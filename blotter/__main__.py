@@ -2,7 +2,7 @@
 
     python -m blotter list
     python -m blotter run monthly_seasonality --tables /data/tables --out /data/out/seasonality
-    python -m blotter run monthly_area_panel --tables /data/tables --out /data/panel --format parquet
+    python -m blotter run monthly_area_panel --tables /data/tables --out /data/panel
     python -m blotter snapshot --tables /data/tables --out /data/current_reports
     python -m blotter stream hourly_counts --source /data/landing/reports --out /data/hourly \
         --checkpoint /shared/checkpoints/hourly [--once]
@@ -15,6 +15,7 @@ import inspect
 
 from blotter import jobs
 from blotter.operators.versions import write_current_snapshot
+from blotter.plans.study import RESULT_KEYS
 from blotter.session import build_session
 from blotter.sources import tables
 from blotter.sources.sinks import write_result, write_table
@@ -25,10 +26,10 @@ from blotter.streaming import sinks
 STREAMS = {
     "line_ingest": ("report_lines", streams.start_line_ingest),
     "hourly_counts": ("reports", streams.start_current_cells),
-    "hourly_changes": ("reports", streams.start_hourly_area_counts),
+    "expiring_cells": ("reports", streams.start_expiring_cells),
     "late_arrivals": ("reports", streams.start_late_arrivals),
     "new_locations": ("reports", streams.start_new_locations),
-    "watermarked_counts": ("reports", streams.start_watermarked_counts),
+    "closing_counts": ("reports", streams.start_closing_counts),
 }
 
 
@@ -44,8 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run")
     run.add_argument("name")
     run.add_argument("--tables", required=True, help="folder holding reports.parquet and friends")
-    run.add_argument("--out", help="where to write the result; printed when omitted")
-    run.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    run.add_argument("--out", help="where to write the result (one CSV file for the study's "
+                                   "small results, else Parquet); printed when omitted")
     run.add_argument("--master", default=None)
     snap = sub.add_parser("snapshot")
     snap.add_argument("--tables", required=True)
@@ -78,8 +79,8 @@ def main(argv: list[str] | None = None) -> None:
     df = analyses[args.name](spark, args.tables)
     if args.out is None:
         df.show(50, truncate=False)
-    elif args.format == "csv":
-        write_result(df, args.out, "csv")
+    elif args.name in RESULT_KEYS:
+        write_result(df, args.out, RESULT_KEYS[args.name])
     else:
         write_table(df, args.out)
 

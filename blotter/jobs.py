@@ -1,8 +1,11 @@
 """Every analysis as a function of ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder (or Hadoop URI) holding ``reports.parquet`` and the
-reference tables. Each function reads what it needs and returns a lazy
-DataFrame; nothing is collected. The defaults are the standard analysis settings:
+reference tables. Each function reads what it needs and returns a DataFrame.
+Most are lazy. Those that publish a result (the study's analyses, snapshots,
+panels, ingests) write it to a fresh folder under the shared checkpoint folder
+and return what was written; streams, merges and graph searches also run Spark
+work when called. The defaults are the standard analysis settings:
 the 2001-01-01 to 2015-05-31 span, the 2011-05-16 changeover, monthly
 co-movement since 2011 and weekly weather models since 2014-04-30.
 """
@@ -12,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import versions
-from blotter.plans import approx, comovement, forecast, hotspots, ingest, periods, quality, seasonality
+from blotter.plans import (approx, comovement, forecast, hotspots, ingest, near_repeats, periods, quality, revisions,
+                           seasonality, study)
 from blotter.session import scratch_path
-from blotter.sources import store, tables
+from blotter.sources import report_lines, store, tables
+from blotter.sources.sinks import write_result, write_table
 from blotter.streaming import jobs as streams
 from blotter.streaming import sinks
 
@@ -23,11 +28,20 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.current_reports(tables.reports(spark, tables_dir))
 
 
+def _result(name: str, df: DataFrame) -> DataFrame:
+    """Write a study result as its chart-ready file and return the written rows."""
+    return write_result(df, scratch_path(df.sparkSession, name), study.RESULT_KEYS[name])
+
+
+def _table(name: str, df: DataFrame) -> DataFrame:
+    return write_table(df, scratch_path(df.sparkSession, name))
+
+
 # --- report versions -----------------------------------------------------------
 
 def current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each report's newest version (one row per report id)."""
-    return _current(spark, tables_dir)
+    """Each report's newest version (one row per report id), written as a table."""
+    return _table("current_reports", _current(spark, tables_dir))
 
 
 def duplicate_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,17 +58,17 @@ def report_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average incidents per calendar month over the span's occurrences of that month."""
-    return seasonality.monthly_seasonality(_current(spark, tables_dir))
+    return _result("monthly_seasonality", seasonality.monthly_seasonality(_current(spark, tables_dir)))
 
 
 def daily_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average incidents per day in each calendar month."""
-    return seasonality.daily_rate_by_month(_current(spark, tables_dir))
+    return _result("daily_rate_by_month", seasonality.daily_rate_by_month(_current(spark, tables_dir)))
 
 
 def temporal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour, weekday and month histograms with chart labels."""
-    return seasonality.temporal_profile(_current(spark, tables_dir))
+    return _result("temporal_profile", seasonality.temporal_profile(_current(spark, tables_dir)))
 
 
 def hour_weekday_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +101,7 @@ def location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten busiest blocks since the end of May 2012."""
-    return hotspots.top_locations(_current(spark, tables_dir))
+    return _result("top_locations", hotspots.top_locations(_current(spark, tables_dir)))
 
 
 def top_locations_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +118,7 @@ def location_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily incident and homicide rates before and after 2011-05-16."""
-    return periods.compare_periods(_current(spark, tables_dir))
+    return _result("compare_periods", periods.compare_periods(_current(spark, tables_dir)))
 
 
 def period_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +216,7 @@ def area_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per beat and month."""
-    return comovement.monthly_area_panel(_current(spark, tables_dir))
+    return _table("monthly_area_panel", comovement.monthly_area_panel(_current(spark, tables_dir)))
 
 
 def complete_monthly_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +241,7 @@ def all_pair_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlated_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most positively correlated pair of complete beats."""
-    return comovement.correlated_areas(_current(spark, tables_dir))
+    return _result("correlated_areas", comovement.correlated_areas(_current(spark, tables_dir)))
 
 
 def correlated_adjacent_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +284,7 @@ def daily_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_area_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly incidents per beat with the mean temperature of the kept days."""
-    return forecast.weekly_area_panel(_current(spark, tables_dir), _weather(spark, tables_dir))
+    return _table("weekly_area_panel", forecast.weekly_area_panel(_current(spark, tables_dir), _weather(spark, tables_dir)))
 
 
 def complete_weekly_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,12 +314,12 @@ def weekly_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-beat weekly count model on temperature with error and forecast."""
-    return forecast.weekly_forecast(_current(spark, tables_dir), _weather(spark, tables_dir))
+    return _result("weekly_forecast", forecast.weekly_forecast(_current(spark, tables_dir), _weather(spark, tables_dir)))
 
 
 def weekly_forecast_violent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly model restricted to violent offences."""
-    return forecast.weekly_forecast_violent(_current(spark, tables_dir), _weather(spark, tables_dir))
+    return _result("weekly_forecast_violent", forecast.weekly_forecast_violent(_current(spark, tables_dir), _weather(spark, tables_dir)))
 
 
 def single_area_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,8 +351,10 @@ def rolling_area_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- delivered files ---------------------------------------------------------------
 
 def ingest_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every valid delivered line (quarantine via ``ingest.ingest``)."""
-    return ingest.ingest(tables.report_lines(spark, tables_dir)).rows
+    """Typed rows of every valid delivered line; the quarantine is written beside them."""
+    path = scratch_path(spark, "delivered")
+    report_lines.write_parsed(tables.report_lines(spark, tables_dir), path)
+    return report_lines.read_parsed(spark, path).rows
 
 
 def resume_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,6 +376,19 @@ def merge_report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(spark, table)
 
 
+def publish_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current reports as delivery files and return them as read back."""
+    path = scratch_path(spark, "published")
+    report_lines.write_report_files(_current(spark, tables_dir), path)
+    return report_lines.read_report_files(spark, path)
+
+
+def refresh_study_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivery, then rerun and write the study's eight analyses from that one snapshot."""
+    snapshot = merge_report_versions(spark, tables_dir)
+    return study.refresh(snapshot, tables.daily_weather(spark, tables_dir), scratch_path(spark, "study"))
+
+
 # --- streams (run to the end of what has arrived, then read the result) ----------
 
 def _run_stream(spark: SparkSession, name: str, start, read) -> DataFrame:
@@ -407,12 +436,28 @@ def stream_new_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
                        streams.read_new_locations)
 
 
+def stream_hourly_area_counts_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same hourly counts with stream state that a time-to-live bounds."""
+    reports = _report_stream(spark, tables_dir)
+    return _run_stream(spark, "expiring-cells",
+                       lambda out, ck: streams.start_expiring_cells(reports, out, ck),
+                       streams.read_expiring_cell_counts)
+
+
 def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming hourly counts closed by a two-day watermark."""
+    """Streaming hourly counts, each given once its hour has closed two days after its end."""
     reports = _report_stream(spark, tables_dir)
-    return _run_stream(spark, "watermarked-counts",
-                       lambda out, ck: streams.start_watermarked_counts(reports, out, ck),
-                       streams.read_watermarked_counts)
+    return _run_stream(spark, "closed-hours",
+                       lambda out, ck: streams.start_closing_counts(reports, out, ck),
+                       streams.read_closed_hours)
+
+
+def stream_watermarked_counts_final(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All hours, open ones too, with the versions that came after an hour closed."""
+    reports = _report_stream(spark, tables_dir)
+    return _run_stream(spark, "closing-counts",
+                       lambda out, ck: streams.start_closing_counts(reports, out, ck),
+                       streams.read_closing_counts)
 
 
 # --- estimates --------------------------------------------------------------------
@@ -442,3 +487,25 @@ def block_repeat_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def area_month_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each beat-month's count against the same calendar month in other years."""
     return seasonality.area_month_zscores(_current(spark, tables_dir), tables.areas(spark, tables_dir))
+
+
+def monthly_totals_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's total as it was known at every later month end."""
+    return revisions.monthly_totals_as_known(tables.reports(spark, tables_dir))
+
+
+def monthly_counts_on_present_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts on today's beats, with the incidents of retired beats carried over."""
+    panel = revisions.monthly_counts_on_present_areas(_current(spark, tables_dir),
+                                                      tables.area_changes(spark, tables_dir))
+    return _table("present_areas", panel)
+
+
+def near_repeat_offences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of like offences close in place and time, against the number expected by chance."""
+    return near_repeats.near_repeat_offences(_current(spark, tables_dir), tables.area_edges(spark, tables_dir))
+
+
+def weekly_lag_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every beat's next week forecast from its own past weeks, with the error on a held-out year."""
+    return forecast.weekly_lag_forecast(_current(spark, tables_dir))

@@ -108,6 +108,57 @@ def fit_gradient_descent(weekly: DataFrame, steps: int = 100, tolerance: float =
                     (F.col("_fit.w") * F.col("_z_last")).alias("forecast")))
 
 
+def _solve_three(m: dict, v: dict) -> list[F.Column]:
+    """The solution of three linear equations, by Cramer's rule."""
+    def det(a):
+        return (a[0][0] * (a[1][1] * a[2][2] - a[1][2] * a[2][1]) - a[0][1] * (a[1][0] * a[2][2] - a[1][2] * a[2][0])
+                + a[0][2] * (a[1][0] * a[2][1] - a[1][1] * a[2][0]))
+
+    rows = [[m[min(i, j), max(i, j)] for j in range(3)] for i in range(3)]
+    whole = det(rows)
+    return [det([[v[i] if j == k else rows[i][j] for j in range(3)] for i in range(3)]) / whole for k in range(3)]
+
+
+def fit_lags(weekly: DataFrame, weeks: int, train_to: int, season: int = 52) -> DataFrame:
+    """Forecast each beat's next week from its own past, with the error on held-out weeks.
+
+    ``weekly`` has ``area, week, n, violent`` for all weeks 1 to ``weeks``, zeros
+    included. The count of a week is predicted from last week's count, last
+    week's violent count and the count ``season`` weeks earlier, by ridge
+    regression (penalty 1, free intercept) on the weeks up to ``train_to``. The
+    equations are solved from each beat's sums of products, so no beat is
+    gathered into a list. ``naive_mse`` is the error of repeating last week.
+    """
+    series = Window.partitionBy("area").orderBy("week")
+    rows = weekly.select("area", "week", F.col("n").alias("y"), F.lag("n").over(series).alias("x0"),
+                         F.lag("violent").over(series).alias("x1"), F.lag("n", season).over(series).alias("x2"))
+    train = F.col("week").between(season + 1, train_to)
+    xs, m = ["x0", "x1", "x2"], float(train_to - season)
+
+    def total(col) -> F.Column:
+        return F.sum(F.when(train, col.cast("double"))).over(_per_area())
+
+    rows = rows.select("*", *[total(F.col(c)).alias(f"s_{c}") for c in [*xs, "y"]],
+                       *[total(F.col(a) * F.col(b)).alias(f"s_{a}_{b}")
+                         for i, a in enumerate(xs) for b in [*xs[i:], "y"]])
+
+    def centred(a: str, b: str) -> F.Column:
+        return F.col(f"s_{a}_{b}") - F.col(f"s_{a}") * F.col(f"s_{b}") / m
+
+    products = {(i, j): centred(xs[i], xs[j]) + (1.0 if i == j else 0.0) for i in range(3) for j in range(i, 3)}
+    slopes = _solve_three(products, {i: centred(xs[i], "y") for i in range(3)})
+    rows = rows.select("*", *[b.alias(f"b{i}") for i, b in enumerate(slopes)])
+    predicted = F.col("s_y") / m
+    for i, x in enumerate(xs):
+        predicted = predicted + F.col(f"b{i}") * (F.col(x) - F.col(f"s_{x}") / m)
+    rows = rows.select("area", "week", "y", "x0", predicted.alias("predicted"))
+    held_out = F.col("week").between(train_to + 1, weeks)
+    return (rows.groupBy("area")
+            .agg(F.avg(F.when(held_out, F.pow(F.col("y") - F.col("predicted"), 2))).alias("test_mse"),
+                 F.avg(F.when(held_out, F.pow(F.col("y") - F.col("x0"), 2))).alias("naive_mse"),
+                 F.max(F.when(F.col("week") == weeks + 1, F.col("predicted"))).alias("forecast")))
+
+
 def forecast_next(fitted: DataFrame, next_week: DataFrame | float) -> DataFrame:
     """Apply fitted per-beat models to a supplied next-week temperature.
 

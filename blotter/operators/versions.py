@@ -28,19 +28,16 @@ def current_reports(reports: DataFrame) -> DataFrame:
             .drop("_version_rank"))
 
 
-def write_current_snapshot(reports: DataFrame, path: str, files_per_year: int = 16) -> None:
+def write_current_snapshot(reports: DataFrame, path: str) -> None:
     """Write the current reports as a Parquet table partitioned by year of occurrence.
 
     Analyses that run repeatedly can read the snapshot instead of re-deriving
     the newest versions each time; their span filters then prune whole year
-    partitions at the scan. Rows are spread over ``files_per_year`` writers
-    per year by a hash of the report id, so a year holding a large share of
-    the rows does not land in one task.
+    partitions at the scan. Spark splits large years over as many writers as
+    their bytes need and puts small ones together.
     """
-    salt = F.pmod(F.hash("report_id"), F.lit(files_per_year))
-    (current_reports(reports)
-     .withColumn("occurred_year", F.year("occurred_at"))
-     .repartition("occurred_year", salt)
+    year = F.year("occurred_at").alias("occurred_year")
+    (current_reports(reports).select("*", year).hint("rebalance", F.col("occurred_year"))
      .write.mode("overwrite").partitionBy("occurred_year").parquet(path))
 
 

@@ -53,15 +53,13 @@ def approx_lag_quantiles(incidents: DataFrame, quantiles=(0.5, 0.9, 0.99), accur
 def approx_top_locations(incidents: DataFrame, share: float = 0.005) -> DataFrame:
     """Blocks holding at least ``share`` of all current incidents, with their counts.
 
-    Per-block counts come from a partial-then-final aggregate (a hot block is
-    reduced inside each map task); the total is a lazy scalar subquery, so the
-    whole analysis stays one declarative plan. The counts are exact, which
-    the estimate allows.
+    One pass: incidents are counted per block, null and empty included, and the
+    total is the sum of those counts. The counts are exact, which the estimate
+    allows.
     """
-    total = incidents.agg(F.count(F.lit(1))).scalar()
-    return (incidents.where(has_location())
-            .groupBy("location").agg(F.count(F.lit(1)).alias("n_est"))
-            .where(F.col("n_est") >= F.lit(share) * total))
+    counts = incidents.groupBy("location").agg(F.count(F.lit(1)).alias("n_est"))
+    total = counts.agg(F.sum("n_est")).scalar()
+    return counts.where(has_location() & (F.col("n_est") >= F.lit(share) * total))
 
 
 APPROX_TOP_LOCATIONS_SQL = f"""WITH current AS ({CURRENT_REPORTS_SQL})

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import VIOLENT_PREFIXES
+from blotter.functions.columns import VIOLENT_PREFIXES, days_between, in_span, is_beat, week_index
 from blotter.operators import models, panels
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 
@@ -80,6 +80,20 @@ def weekly_forecast_sgd(incidents: DataFrame, weather: DataFrame, anchor: str =
     return models.fit_gradient_descent(weekly_area_panel(incidents, weather, anchor))
 
 
+def weekly_lag_forecast(incidents: DataFrame, start: str = "2001-01-03", end: str = "2015-05-27",
+                        held_out: int = 52) -> DataFrame:
+    """Every beat's next week from its own past weeks, judged on the last ``held_out`` weeks."""
+    weeks = days_between(start, end) // 7
+    week = week_index(F.to_date("occurred_at"), start) + 1
+    violent = F.substring("code", 1, 2).isin(VIOLENT_PREFIXES)
+    counts = (incidents.where(is_beat("area") & in_span("occurred_at", start, end))
+              .groupBy("area", week.alias("week")).agg(F.count(F.lit(1)).alias("n"), F.count_if(violent).alias("violent")))
+    # the week after the last one has no count yet, only its past
+    every_week = F.explode(F.sequence(F.lit(1), F.lit(weeks + 1))).alias("week")
+    grid = counts.select("area").distinct().select("area", every_week).join(counts, ["area", "week"], "left")
+    return models.fit_lags(grid.fillna(0, ["n", "violent"]), weeks, weeks - held_out)
+
+
 def weekly_anomalies(incidents: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     return panels.weekly_anomalies(incidents, anchor)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import (hour_label, in_span, month_label, month_start,
+from blotter.functions.columns import (exact, hour_label, in_span, month_label, month_start,
                                        weekday_label)
 from blotter.operators.joins import calendar, month_calendar
 from blotter.operators.versions import CURRENT_REPORTS_SQL
@@ -189,21 +189,30 @@ SELECT district, month, count(*)::BIGINT AS n FROM c GROUP BY ROLLUP (district,
 
 def area_month_zscores(incidents: DataFrame, areas: DataFrame, start: str = SPAN_START,
                        end: str = SPAN_END) -> DataFrame:
-    """How unusual each beat-month is against the same calendar month in other years.
+    """How unusual each beat-month is against the same calendar month in the beat's other years.
 
-    Every beat of ``areas`` by every month of the span, zero-filled; ``mean``
-    and ``sd`` are the population mean and deviation of that beat's counts in
-    the same calendar month over the span's years, ``z = (n - mean) / sd``
-    (null when sd is 0). The statistics are windows over (beat, calendar
-    month), about fifteen cells each.
+    Every beat of ``areas`` by every whole month of the span in which it was
+    active, zero-filled. ``mean`` and ``sd`` are the population mean and deviation
+    over the same calendar month of the other years, the judged one left out;
+    ``z = (n - mean) / sd``. All three are null without another year, ``z`` also
+    when the others are all equal.
     """
     from blotter.operators.panels import monthly_grid
 
-    grid = monthly_grid(incidents, areas, start, end)
+    active = (F.col("month") >= F.col("active_from")) & (
+        F.col("active_to").isNull() | (F.last_day("month") <= F.col("active_to")))
+    grid = (monthly_grid(incidents, areas, start, end)
+            .join(areas.select("area", "active_from", "active_to"), "area").where(active))
     same_month = Window.partitionBy("area", F.month("month"))
-    mean = F.avg("n").over(same_month)
-    sd = F.stddev_pop("n").over(same_month)
-    return grid.select("area", "month", "n", mean.alias("mean"), sd.alias("sd"),
+    n = exact(F.col("n"))
+    others = F.count(F.lit(1)).over(same_month) - 1
+    total = F.sum(n).over(same_month) - n
+    squares = F.sum(exact(n * n)).over(same_month) - n * n
+    sums = grid.select("area", "month", "n", others.alias("k"), exact(total).alias("s"), exact(squares).alias("q"))
+    mean = F.try_divide(F.col("s").cast("double"), F.col("k"))
+    spread = (exact(F.col("k") * F.col("q")) - exact(F.col("s") * F.col("s"))).cast("double")
+    sd = F.try_divide(F.sqrt(spread), F.col("k"))
+    return sums.select("area", "month", "n", mean.alias("mean"), sd.alias("sd"),
                        F.try_divide(F.col("n") - mean, sd).alias("z"))
 
 
@@ -213,8 +222,9 @@ m AS (SELECT CAST(d AS DATE) AS month FROM generate_series(TIMESTAMP '2001-01-01
 c AS (SELECT area, CAST(date_trunc('month', occurred_at) AS DATE) AS month, count(*) AS n FROM current
       WHERE {_SPAN} GROUP BY 1, 2),
 g AS (SELECT a.area, m.month, coalesce(c.n, 0)::BIGINT AS n
-      FROM areas a CROSS JOIN m LEFT JOIN c ON c.area = a.area AND c.month = m.month),
-s AS (SELECT *, avg(n) OVER (PARTITION BY area, month(month)) AS mean,
-             stddev_pop(n) OVER (PARTITION BY area, month(month)) AS sd FROM g)
+      FROM areas a JOIN m ON m.month >= a.active_from AND (a.active_to IS NULL OR last_day(m.month) <= a.active_to)
+      LEFT JOIN c ON c.area = a.area AND c.month = m.month),
+s AS (SELECT g.area, g.month, any_value(g.n) AS n, avg(o.n) AS mean, stddev_pop(o.n) AS sd
+      FROM g LEFT JOIN g o ON o.area = g.area AND month(o.month) = month(g.month) AND o.month <> g.month GROUP BY 1, 2)
 SELECT area, month, n, mean, sd, CASE WHEN sd > 0 THEN (n - mean) / sd END AS z FROM s
 """

@@ -1,27 +1,27 @@
 """Result writers: chart-ready files and tables.
 
-Small results (a dozen months, ten blocks) are written as one CSV file with a
-header, ready for a chart; panels and snapshots are written as Parquet,
-optionally partitioned, so later jobs can prune them.
+Small results (a dozen months, ten blocks, one row for each beat) are written
+as one CSV file with a header, ready for a chart; panels and snapshots are
+written as Parquet by as many tasks as they need.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Quotes are doubled and spaces kept, so every text reads back as it was.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 
-def write_result(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write a small result as a single file (CSV with header, or Parquet)."""
-    writer = df.coalesce(1).write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
 
+def write_result(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Write a small result as a single CSV file sorted by ``keys``, and return what was written."""
+    (df.repartition(1).sortWithinPartitions(*keys)
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    return df.sparkSession.read.schema(df.schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet, partitioned by ``partition_by`` when given."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet, and return what was written."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

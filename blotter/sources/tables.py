@@ -60,6 +60,12 @@ CODE_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
 ])
 
+AREA_CHANGE_SCHEMA = T.StructType([
+    T.StructField("old_area", T.StringType()),
+    T.StructField("new_area", T.StringType()),
+    T.StructField("changed_on", T.DateType()),
+])
+
 SCHEMAS = {
     "reports": REPORT_SCHEMA,
     "report_lines": LINE_SCHEMA,
@@ -67,6 +73,7 @@ SCHEMAS = {
     "areas": AREA_SCHEMA,
     "area_edges": EDGE_SCHEMA,
     "offense_codes": CODE_SCHEMA,
+    "area_changes": AREA_CHANGE_SCHEMA,
 }
 
 
@@ -103,6 +110,10 @@ def offense_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "offense_codes")
 
 
+def area_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "area_changes")
+
+
 def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
     """Register the tables as temporary views so they can be queried with ``spark.sql``.
 

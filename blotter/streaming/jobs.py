@@ -8,16 +8,12 @@ with the same folders continues where the last run stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blotter.functions.columns import micros_between, as_instant, as_wall_clock, has_location, hour_start, is_beat
-from blotter.sources.report_lines import QUARANTINE_COLUMNS, ROW_COLUMNS, parse_lines
+from blotter.functions.columns import has_location, hour_start, is_beat, micros_between
+from blotter.sources.report_lines import PARSED_SCHEMA, QUARANTINE_COLUMNS, ROW_COLUMNS, write_parsed
 from blotter.streaming import sinks
 
 DAY_MICROS = 86_400_000_000
@@ -31,15 +27,13 @@ def start_line_ingest(lines: DataFrame, out: str, checkpoint: str,
 
     Copies of a line (same ``batch_id, line_no``) are dropped by streaming
     de-duplication. Its state never expires, because files may land in any
-    order: it holds one key for each line. Each micro-batch is parsed with
-    the batch parser and written to ``rows/`` and ``quarantine/`` epoch folders.
+    order: it holds one key for each line. Each micro-batch is parsed once with
+    the batch parser and written to its own epoch folder.
     """
     deduped = lines.dropDuplicates(["batch_id", "line_no"])
 
     def write(batch: DataFrame, epoch: int) -> None:
-        parsed = parse_lines(batch)
-        parsed.rows.write.mode("overwrite").parquet(f"{out}/rows/epoch={epoch}")
-        parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
+        write_parsed(batch, f"{out}/epoch={epoch}")
 
     writer = (deduped.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
@@ -48,76 +42,19 @@ def start_line_ingest(lines: DataFrame, out: str, checkpoint: str,
 
 
 def read_line_ingest(spark, out: str) -> DataFrame:
-    schema = ("report_id bigint, case_number string, occurred_at timestamp_ntz, location string, "
-              "code string, category string, description string, place_kind string, arrested boolean, "
-              "domestic boolean, area string, received_at timestamp_ntz, batch_id bigint, line_no int")
-    return sinks.read_epochs(spark, f"{out}/rows", schema).select(*ROW_COLUMNS)
+    return sinks.read_epochs(spark, out, PARSED_SCHEMA).where("kind = 'data'").select(*ROW_COLUMNS)
 
 
 def read_line_quarantine(spark, out: str) -> DataFrame:
-    schema = "batch_id bigint, line_no int, line string, reason string"
-    return sinks.read_epochs(spark, f"{out}/quarantine", schema).select(*QUARANTINE_COLUMNS)
+    return sinks.read_epochs(spark, out, PARSED_SCHEMA).where("kind = 'invalid'").select(*QUARANTINE_COLUMNS)
 
 
 # --- hourly counts with retraction ---------------------------------------------------
 
-_DELTA_SCHEMA = "area string, window_start timestamp_ntz, delta long"
-_STATE_SCHEMA = "received_at timestamp_ntz, area string, window_start timestamp_ntz"
-
-
-def _counted(area, occurred) -> bool:
-    return (isinstance(area, str) and len(area) == 4 and area.isascii() and area.isdigit()
-            and occurred is not None and not pd.isna(occurred))
-
-
-def _move_report(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per report: emit -1 for its old (area, hour) and +1 for its new one when a newer version arrives."""
-    newest = None
-    for pdf in batches:
-        i = pdf["received_at"].values.argmax()
-        row = pdf.iloc[i]
-        if newest is None or row["received_at"] > newest["received_at"]:
-            newest = row
-    received = pd.Timestamp(newest["received_at"]).to_pydatetime()
-    old = state.get if state.exists else None
-    if old is not None and received <= old[0]:
-        return
-    out = []
-    if old is not None and old[1] is not None:
-        out.append((old[1], old[2], -1))
-    occurred = newest["occurred_at"]
-    if _counted(newest["area"], occurred):
-        window = pd.Timestamp(occurred).floor("h").to_pydatetime()
-        out.append((newest["area"], window, 1))
-        state.update((received, newest["area"], window))
-    else:
-        state.update((received, None, None))
-    if out:
-        yield pd.DataFrame(out, columns=["area", "window_start", "delta"])
-
-
-def start_hourly_area_counts(reports: DataFrame, out: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Per-(beat, hour) counts as an explicit change log: -1 for a report's old cell, +1 for its new one.
-
-    State per ``report_id`` (its newest version's time, beat and hour) lives in
-    the checkpoint, kept by ``applyInPandasWithState``. A newer version
-    retracts the report's old cell and adds its new one; older or repeated
-    versions change nothing. The deltas are appended per epoch and summed by
-    ``read_hourly_area_counts``. The per-report Python call makes this about
-    twenty times slower than ``start_current_cells``, which gives the same
-    counts.
-    """
-    rows = reports.select("report_id", "received_at", "area", "occurred_at")
-    deltas = rows.groupBy("report_id").applyInPandasWithState(
-        _move_report, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return sinks.start(deltas, out, checkpoint, "append", available_now=available_now)
-
-
-def read_hourly_area_counts(spark, out: str) -> DataFrame:
-    deltas = sinks.read_epochs(spark, out, _DELTA_SCHEMA)
-    return (deltas.groupBy("area", "window_start").agg(F.sum("delta").alias("n"))
-            .where(F.col("n") != 0))
+def _cell() -> list[Column]:
+    """The beat and hour a version counts in; no beat when it doesn't count."""
+    counts = is_beat("area") & F.col("occurred_at").isNotNull()
+    return [F.when(counts, F.col("area")).alias("area"), hour_start(F.col("occurred_at")).alias("window_start")]
 
 
 def start_current_cells(reports: DataFrame, out: str, checkpoint: str,
@@ -128,12 +65,9 @@ def start_current_cells(reports: DataFrame, out: str, checkpoint: str,
     its newest version in Spark's state store (checkpointed) and emits the
     reports it changed in update mode. ``read_current_cell_counts`` folds the
     epochs: a report's latest emitted cell retracts its earlier ones, so a
-    newer version moves the report to its new hour or drops it. No Python runs
-    per report; ``start_hourly_area_counts`` is the variant that emits
-    explicit -1/+1 change events for consumers that need them.
+    newer version moves the report to its new hour or drops it.
     """
-    cell = F.struct(F.when(is_beat("area") & F.col("occurred_at").isNotNull(), F.col("area")).alias("area"),
-                    hour_start(F.col("occurred_at")).alias("window_start"))
+    cell = F.struct(*_cell())
     newest = (reports.groupBy("report_id")
               .agg(F.max("received_at").alias("received_at"), F.max_by(cell, "received_at").alias("cell"))
               .select("report_id", "received_at", "cell.area", "cell.window_start"))
@@ -148,6 +82,32 @@ def read_current_cell_counts(spark, out: str) -> DataFrame:
             .groupBy("area", "window_start").agg(F.count(F.lit(1)).alias("n")))
 
 
+def start_expiring_cells(reports: DataFrame, out: str, checkpoint: str, time_to_live: str = "7 days",
+                         available_now: bool = True) -> StreamingQuery:
+    """Each arriving version's (beat, hour) cell, with state that a time-to-live bounds.
+
+    The state only remembers which versions arrived within ``time_to_live`` of
+    processing time, to write repeated deliveries once. A version that arrives
+    after its report left the state is written like any other, and
+    ``read_expiring_cell_counts`` lets each report's newest version decide,
+    so nothing depends on the time-to-live or on the order of arrival.
+    """
+    versions = (reports.select("report_id", "received_at", *_cell())
+                .withColumn("_seen", F.current_timestamp())
+                .withWatermark("_seen", time_to_live)
+                .dropDuplicatesWithinWatermark(["report_id", "received_at"]).drop("_seen"))
+    return sinks.start(versions, out, checkpoint, "append", available_now=available_now)
+
+
+def read_expiring_cell_counts(spark, out: str) -> DataFrame:
+    versions = sinks.read_epochs(spark, out, "report_id bigint, received_at timestamp_ntz, area string, "
+                                            "window_start timestamp_ntz")
+    newest = F.max_by(F.struct("area", "window_start"), "received_at")
+    return (versions.groupBy("report_id").agg(newest.alias("_cell")).select("_cell.*")
+            .where(F.col("area").isNotNull())
+            .groupBy("area", "window_start").agg(F.count(F.lit(1)).alias("n")))
+
+
 # --- late arrivals per day --------------------------------------------------------------
 
 def start_late_arrivals(reports: DataFrame, out: str, checkpoint: str,
@@ -196,32 +156,45 @@ def read_new_locations(spark, out: str) -> DataFrame:
             .select("location", "_f.first_received", "_f.report_id", "_f.area"))
 
 
-# --- watermarked hourly counts ---------------------------------------------------------------
+# --- hourly counts that close ----------------------------------------------------------------
 
-def start_watermarked_counts(reports: DataFrame, out: str, checkpoint: str, lateness: str = "2 days",
-                             available_now: bool = True) -> StreamingQuery:
-    """Hourly counts per beat of arriving versions, final once the watermark passes the hour.
+def start_closing_counts(reports: DataFrame, out: str, checkpoint: str, lateness_hours: int = 48,
+                         available_now: bool = True) -> StreamingQuery:
+    """Versions per beat and hour, those received after the hour closed counted apart.
 
-    The watermark trails the latest incident time by ``lateness``; an hour is
-    emitted once (append mode) when it closes, and versions arriving for an
-    hour that has already closed are dropped. Repeated deliveries of a
-    version within the lateness are counted once.
+    An hour closes ``lateness_hours`` after its end, by the time at which
+    versions are received. Incident times never move that clock, so a report
+    dated far in the future closes nothing, and files may land in any order.
+    The state holds one key for each version (repeats count once) and one row
+    for each cell. Versions without a beat or time share one cell without a
+    name, which only carries the clock.
     """
-    rows = (reports.where(is_beat("area") & F.col("occurred_at").isNotNull())
-            .withColumn("_event", as_instant(F.col("occurred_at")))
-            .withWatermark("_event", lateness)
-            .dropDuplicatesWithinWatermark(["report_id", "received_at"]))
-    counts = (rows.groupBy("area", F.window("_event", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("area", as_wall_clock(F.col("w.start")).alias("window_start"),
-                      as_wall_clock(F.col("w.end")).alias("window_end"), "n"))
-    return sinks.start(counts, out, checkpoint, "append", available_now=available_now)
+    versions = reports.dropDuplicates(["report_id", "received_at"])
+    cells = versions.select("received_at", *_cell())
+    cells = cells.withColumn("window_start", F.when(F.col("area").isNotNull(), F.col("window_start")))
+    late = F.col("received_at") >= F.col("window_start") + F.make_dt_interval(hours=F.lit(1 + lateness_hours))
+    counts = (cells.groupBy("area", "window_start")
+              .agg(F.count_if(~late).alias("n"), F.count_if(late).alias("late"),
+                   F.max("received_at").alias("last_received")))
+    return sinks.start(counts, out, checkpoint, "update", available_now=available_now)
+
+
+def read_closing_counts(spark, out: str, lateness_hours: int = 48) -> DataFrame:
+    """Every hour with versions: ``area, window_start, n, late, closed``."""
+    epochs = sinks.read_epochs(spark, out, "area string, window_start timestamp_ntz, n bigint, late bigint, "
+                                           "last_received timestamp_ntz")
+    clock = epochs.agg(F.max("last_received")).scalar()
+    closes = F.col("window_start") + F.make_dt_interval(hours=F.lit(1 + lateness_hours))
+    return (sinks.latest_per_key(epochs, ["area", "window_start"], ["n", "late"])
+            .where(F.col("area").isNotNull())
+            .select("area", "window_start", "n", "late", (closes <= clock).alias("closed")))
 
 
-def read_watermarked_counts(spark, out: str) -> DataFrame:
-    epochs = sinks.read_epochs(spark, out, "area string, window_start timestamp_ntz, "
-                                           "window_end timestamp_ntz, n bigint")
-    return epochs.select("area", "window_start", "window_end", "n")
+def read_closed_hours(spark, out: str) -> DataFrame:
+    """Only the hours that have closed, with the count they closed with."""
+    return (read_closing_counts(spark, out).where("closed AND n > 0")
+            .select("area", "window_start",
+                    (F.col("window_start") + F.make_dt_interval(hours=F.lit(1))).alias("window_end"), "n"))
 
 
 # Reference SQL (DuckDB) for the final results of the streams over a whole table.
@@ -233,6 +206,18 @@ SELECT area, date_trunc('hour', occurred_at) AS window_start, count(*)::BIGINT A
 FROM ({_CURRENT}) WHERE regexp_matches(area, '^[0-9]{{4}}$') AND occurred_at IS NOT NULL GROUP BY 1, 2
 """
 
+STREAM_HOURLY_AREA_COUNTS_WINDOW_SQL = STREAM_HOURLY_AREA_COUNTS_SQL
+
+STREAM_WATERMARKED_COUNTS_FINAL_SQL = """
+WITH v AS (SELECT DISTINCT report_id, received_at, area, occurred_at FROM reports),
+h AS (SELECT area, date_trunc('hour', occurred_at) AS window_start, received_at FROM v
+      WHERE regexp_matches(area, '^[0-9]{4}$') AND occurred_at IS NOT NULL)
+SELECT area, window_start, count(*) FILTER (WHERE received_at < window_start + INTERVAL 49 HOURS)::BIGINT AS n,
+       count(*) FILTER (WHERE received_at >= window_start + INTERVAL 49 HOURS)::BIGINT AS late,
+       (SELECT max(received_at) FROM reports) >= window_start + INTERVAL 49 HOURS AS closed
+FROM h GROUP BY area, window_start
+"""
+
 STREAM_LATE_ARRIVALS_SQL = """
 SELECT CAST(received_at AS DATE) AS received_day, count(*)::BIGINT AS versions,
        count(*) FILTER (WHERE occurred_at IS NOT NULL

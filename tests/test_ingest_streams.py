@@ -111,14 +111,14 @@ def test_streams_survive_restarts(spark, data_root, workdir):
     for i, chunk in enumerate(chunks):
         spark.createDataFrame(chunk, schema).write.parquet(f"{landing}/part{i}")
         stream = sinks.source(spark, f"{landing}/part*", "reports")
-        for start, o, c in ((streams.start_hourly_area_counts, out, ck),
+        for start, o, c in ((streams.start_expiring_cells, out, ck),
                             (streams.start_current_cells, f"{out}-cells", f"{ck}-cells"),
                             (streams.start_late_arrivals, lout, lck),
                             (streams.start_new_locations, nout, nck)):
             q = start(stream, o, c)
             q.awaitTermination()
             assert q.exception() is None
-    for read, sql, o in ((streams.read_hourly_area_counts, streams.STREAM_HOURLY_AREA_COUNTS_SQL, out),
+    for read, sql, o in ((streams.read_expiring_cell_counts, streams.STREAM_HOURLY_AREA_COUNTS_SQL, out),
                          (streams.read_current_cell_counts, streams.STREAM_HOURLY_AREA_COUNTS_SQL, f"{out}-cells"),
                          (streams.read_late_arrivals, streams.STREAM_LATE_ARRIVALS_SQL, lout),
                          (streams.read_new_locations, streams.STREAM_NEW_LOCATIONS_SQL, nout)):

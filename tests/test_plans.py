@@ -7,25 +7,39 @@ from pyspark.ml.stat import Correlation
 
 from blotter import jobs
 from blotter.operators import panels
+from blotter.operators.versions import current_reports
+from blotter.plans import study
+from blotter.sources import tables
+from blotter.sources.report_lines import parse_lines
 
-BATCH_JOBS = ["monthly_seasonality", "daily_rate_by_month", "top_locations", "correlated_areas",
-              "compare_periods", "weekly_forecast", "weekly_forecast_violent", "temporal_profile",
-              "weekly_forecast_sgd", "ingest_report_lines", "data_quality_summary"]
+BATCH_JOBS = ["weekly_forecast_sgd", "data_quality_summary", "near_repeat_offences", "weekly_lag_forecast",
+              "monthly_totals_as_known"]
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+def _study(spark, tables_dir):
+    """The study's analyses before their results are written."""
+    return study.analyses(current_reports(tables.reports(spark, tables_dir)), tables.daily_weather(spark, tables_dir))
+
+
+@pytest.mark.parametrize("name", [*study.RESULT_KEYS, *BATCH_JOBS, "parse_lines"])
 def test_no_python_in_batch_plans(spark, data_root, name):
-    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    folder = f"{data_root}/sf0.01"
+    if name in study.RESULT_KEYS:
+        plan = _plan(_study(spark, folder)[name])
+    elif name == "parse_lines":
+        plan = _plan(parse_lines(tables.report_lines(spark, folder)).rows)
+    else:
+        plan = _plan(getattr(jobs, name)(spark, folder))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
 
 
 def test_profile_scans_reports_once_and_prunes_columns(spark, data_root):
-    plan = _plan(jobs.temporal_profile(spark, f"{data_root}/sf0.01"))
+    plan = _plan(_study(spark, f"{data_root}/sf0.01")["temporal_profile"])
     assert plan.count("FileScan parquet") == 1
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "report_id" in scan and "occurred_at" in scan and "location" not in scan
@@ -37,13 +51,13 @@ def test_weather_is_broadcast_to_daily_counts(spark, data_root):
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+    folder = f"{data_root}/sf0.01"
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        few = sorted(jobs.weekly_forecast(spark, tables).collect())
+        few = sorted(jobs.weekly_forecast(spark, folder).collect())
         spark.conf.set("spark.sql.shuffle.partitions", "29")
-        many = sorted(jobs.weekly_forecast(spark, tables).collect())
+        many = sorted(jobs.weekly_forecast(spark, folder).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert len(few) == len(many)

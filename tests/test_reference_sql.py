@@ -6,11 +6,12 @@ import pytest
 
 from blotter import jobs
 from blotter.operators import versions
-from blotter.plans import approx, comovement, forecast, hotspots, periods, quality, seasonality
+from blotter.plans import approx, comovement, forecast, hotspots, near_repeats, periods, quality, revisions, seasonality
 from blotter.streaming import jobs as streams
 from oracle import diff, duck_rows
 
-MODULES = [versions, seasonality, hotspots, periods, quality, comovement, forecast, approx, streams]
+MODULES = [versions, seasonality, hotspots, periods, quality, comovement, forecast, approx, streams,
+           near_repeats, revisions]
 SKIP: set[str] = set()
 
 
