@@ -34,7 +34,8 @@ FURTHER_PHRASES = {
     "permission to use copy modify and or distribute this software": "isc",
     "boost software license": "boost",
 }
-WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
+LETTER = r"[0-9a-z\x{80}-\x{10FFFF}]"
+WORD = f"{LETTER}+"
 INDEXED_WORDS = 2
 
 
@@ -72,7 +73,7 @@ def find_licences(docs: DataFrame, base: dict[str, str] | None = None, further:
         rarest = sorted(range(len(words)), key=lambda i: (-weights[words[i]], i))[:INDEXED_WORDS]
         index[phrase] = [(words[i], i) for i in rarest]
     rare = sorted({w for postings in index.values() for w, _ in postings})
-    any_rare = F.lower("text").rlike(rf"\b(?:{'|'.join(rare)})\b")
+    any_rare = F.lower("text").rlike(f"(?<!{LETTER})(?:{'|'.join(rare)})(?!{LETTER})")
 
     hits = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(i.alias("at"), w.alias("word")))),
                     lambda h: h.isNotNull())

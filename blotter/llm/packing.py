@@ -23,13 +23,14 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CAPACITY = 1024
 END_OF_TEXT = 0
 WORDS_REMEMBERED = 300_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 UNEVEN_SPACE = re.compile(r" \s|\s |^ | $")
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class Encoder:
@@ -92,7 +93,7 @@ class Packer:
         self.open: dict[int, list] = defaultdict(list)  # pieces waiting, by length
         self.rows: list[tuple] = []
 
-    def _emit(self, pieces: list[tuple[int, int, bytes, int]]) -> None:
+    def _emit(self, pieces: list[tuple[str, int, bytes, int]]) -> None:
         offset = 0
         for doc, start, ids, total in pieces:
             length = len(ids) // 4
@@ -100,7 +101,7 @@ class Packer:
             offset += length
         self.next_id += 1
 
-    def add(self, doc: int, ids: bytes) -> None:
+    def add(self, doc: str, ids: bytes) -> None:
         start, total = 0, len(ids) // 4
         for length in cut_lengths(total, self.capacity):
             waiting = self.open[length]
@@ -157,7 +158,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -
         packer.finish()
         yield packed()
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+    # ids travel as text: next to a null, pandas would round large numbers
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(run, PIECES)
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def rank_file(folder: str | None = None) -> str:

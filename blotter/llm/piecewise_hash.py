@@ -101,8 +101,11 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
         for pdf in batches:
             yield pdf.assign(**{c: pd.Series([fingerprint(t) for t in pdf[c]], dtype=object) for c in columns}).rename(columns=columns)
 
-    kinds = ", ".join(f"`{columns.get(name, name)}` {'string' if name in columns else kind}" for name, kind in docs.dtypes)
-    return docs.mapInPandas(run, kinds)
+    # Whole numbers travel as text: next to a null, pandas would round large ones.
+    longs = [name for name, kind in docs.dtypes if kind == "bigint"]
+    kinds = ", ".join(f"`{columns.get(name, name)}` {'string' if name in columns or name in longs else kind}" for name, kind in docs.dtypes)
+    shown = docs.withColumns({name: F.col(f"`{name}`").cast("string") for name in longs})
+    return shown.mapInPandas(run, kinds).withColumns({name: F.col(f"`{name}`").cast("long") for name in longs})
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -63,7 +63,9 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             prints = np.array([fingerprint(t, words) for t in pdf["text"]], "u8")
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "bits": prints.view("i8")})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, bits long")
+    # ids travel as text: next to a null, pandas would round large numbers
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(run, "doc_id string, bits long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def correlated_partitions(bits: np.ndarray, parts: int) -> list[list[int]]:

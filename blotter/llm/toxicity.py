@@ -178,7 +178,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame
             sums = np.array([weights[vectorise(word_set(t))].sum() for t in pdf["text"]]) + intercept
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "score": 1 / (1 + np.exp(-np.clip(sums, -500, 500)))})
 
-    return (docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    # ids travel as text: next to a null, pandas would round large numbers
+    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(score, "doc_id string, score double")
+            .withColumn("doc_id", F.col("doc_id").cast("long"))
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= REJECT_AT).cast("int").alias("predicted")))
 
 

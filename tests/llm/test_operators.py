@@ -143,3 +143,24 @@ def test_empty_tables(spark, docs):
     assert licences.find_licences(none).count() == 0
     assert packing.pack_documents(none, packing.rank_file()).count() == 0
     assert toxicity.score_documents(none, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
+
+
+def test_licence_words_end_at_any_sign(spark):
+    # Each text once more with letters of other scripts at the phrase, which then belong to its words.
+    texts = ["the_mit_license_text", "(MIT)-License", "émit license", "mit licenseß", "Apache License"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_base, r.first_word) for r in licences.find_licences(frame).collect()}
+    assert got == {0: (1, 1), 1: (1, 0), 2: (0, None), 3: (0, None), 4: (0, None)}
+
+
+def test_rows_without_an_id_are_kept(spark):
+    rows = [(None, "some words that go on", "s0"), (None, None, None), (2**60 + 1, "other words that go on", "s0"), (2**60 + 1, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    ids = sorted([r[0] for r in rows], key=str)
+    labels = spark.createDataFrame([(2**60 + 1, 1), (None, None)], "doc_id long, toxic int")
+    for result in (simhash.group_documents(frame), surrogates.replace_personal_data(frame), licences.find_licences(frame),
+                   toxicity.score_documents(frame, labels), mixing.mix_documents(frame),
+                   piecewise_hash.with_fingerprints(frame, {"text": "print"})):
+        assert sorted([r.doc_id for r in result.collect()], key=str) == ids
+    packed = packing.pack_documents(frame, packing.rank_file())
+    assert {r.doc_id for r in packed.collect()} == set(ids)
