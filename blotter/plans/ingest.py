@@ -149,13 +149,19 @@ def report_bucket(buckets: int) -> F.Column:
 
 
 def create_bucketed_table(reports: DataFrame, path: str, buckets: int = 256) -> None:
-    """Write the newest version of every report, partitioned into hash buckets of ``report_id``."""
+    """Write the newest version of every report, partitioned into hash buckets of ``report_id``.
+
+    The number of buckets is kept with the table, for later merges. Spark
+    splits large buckets over as many writers as their bytes need.
+    """
     (current_reports(reports).select(*REPORT_COLUMNS, report_bucket(buckets).alias("bucket"))
-     .repartition("bucket")
+     .hint("rebalance", F.col("bucket"))
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    layout = reports.sparkSession.createDataFrame([(buckets,)], "buckets int")
+    layout.write.mode("overwrite").parquet(f"{path}/_layout")
 
 
-def merge_into_buckets(spark: SparkSession, path: str, lines: DataFrame, buckets: int = 256) -> DataFrame:
+def merge_into_buckets(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
     """Upsert delivered versions into a bucketed report table, rewriting only touched buckets.
 
     The delivered reports name a few buckets; only those partitions are read
@@ -165,6 +171,7 @@ def merge_into_buckets(spark: SparkSession, path: str, lines: DataFrame, buckets
     buckets are not rewritten. Re-running with the same lines rewrites the same
     buckets with the same rows.
     """
+    buckets = spark.read.parquet(f"{path}/_layout").first()["buckets"]
     delivered = parse_lines(lines).rows.withColumn("bucket", report_bucket(buckets))
     touched = delivered.select("bucket").distinct()
     table = spark.read.parquet(path)
@@ -172,8 +179,8 @@ def merge_into_buckets(spark: SparkSession, path: str, lines: DataFrame, buckets
     merged = (merge_versions(old.select(*REPORT_COLUMNS), delivered)
               .withColumn("bucket", report_bucket(buckets)))
     staging = scratch_path(spark, "merge-staging")
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).select(*REPORT_COLUMNS, "bucket")
+    merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    (spark.read.parquet(staging).select(*REPORT_COLUMNS, "bucket").hint("rebalance", F.col("bucket"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
     return spark.read.parquet(path).select(*REPORT_COLUMNS)

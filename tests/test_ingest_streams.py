@@ -194,11 +194,11 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, workdir)
     path = f"{workdir}/bucketed"
     create_bucketed_table(reports, path, buckets=64)
     before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("bucket=")}
-    once = sorted(merge_into_buckets(spark, path, lines, buckets=64).collect())
+    once = sorted(merge_into_buckets(spark, path, lines).collect())
     assert once == sorted(merge_delivered(reports, lines).collect())
     after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("bucket=")}
     assert 0 < sum(before[d] != after[d] for d in before) < len(before)
-    twice = sorted(merge_into_buckets(spark, path, lines, buckets=64).collect())
+    twice = sorted(merge_into_buckets(spark, path, lines).collect())
     assert twice == once
 
 
