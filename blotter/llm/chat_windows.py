@@ -68,7 +68,7 @@ def running_totals(turns: DataFrame, vocabulary: str) -> DataFrame:
     ordered = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
                .repartitionByRange("conv_id", "turn", "role", "text").sortWithinPartitions("conv_id", "turn", "role", "text")
                .withColumn("stretch", F.spark_partition_id()))
-    kinds = "conv_id long, turn int, role string, text string, stretch int, tokens long, place long, before long, longs long"
+    kinds = "conv_id string, turn int, role string, text string, stretch int, tokens long, place long, before long, longs long"
     measured = materialize(ordered.withColumn("turn", F.col("turn").cast("int")).mapInPandas(measure, kinds), "turns")
     # What a stretch adds to the later stretches of the same conversation: one row for each, few per conversation.
     ends = measured.groupBy("conv_id", "stretch").agg(F.count(F.lit(1)).alias("places"), F.sum("tokens").alias("tokens"), F.max("longs").alias("longs"))
@@ -88,8 +88,10 @@ def chat_windows(turns: DataFrame, vocabulary: str) -> DataFrame:
     ``loss_spans`` are start and end of the assistant texts in ``formatted``, in
     code points; ``repeated`` counts the turns at the start that stand in an
     earlier window. A turn longer than half the budget has a window of its own,
-    which alone may exceed the budget.
+    which alone may exceed the budget. Turns without a ``conv_id`` are one conversation.
     """
+    # As text, ids pass through pandas and joins unchanged even where one is missing.
+    turns = turns.withColumn("conv_id", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
     room = (BUDGET - HISTORY) // 2
     totals = materialize(running_totals(turns, vocabulary), "totals")
     # A window takes the turns that end in the same stretch of ``room`` tokens: less than 2 * room with its first turn.
@@ -120,4 +122,5 @@ def chat_windows(turns: DataFrame, vocabulary: str) -> DataFrame:
                 out.append((row.conv_id, row.first_turn, "".join(text), spans, len(again)))
             yield pd.DataFrame(out, columns=["conv_id", "first_turn", "formatted", "loss_spans", "repeated"])
 
-    return rows.mapInPandas(write, "conv_id long, first_turn long, formatted string, loss_spans array<array<int>>, repeated int")
+    return (rows.mapInPandas(write, "conv_id string, first_turn long, formatted string, loss_spans array<array<int>>, repeated int")
+            .withColumn("conv_id", F.nullif("conv_id", F.lit("")).cast("long")))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 CAPACITY = 1024
 END_OF_TEXT = 0
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # the vocabulary's own; in a text they are one id each
 WORDS_REMEMBERED = 300_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 UNEVEN_SPACE = re.compile(r" \s|\s |^ | $")
@@ -44,11 +45,11 @@ class Encoder:
     def __init__(self, vocabulary: str):
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         if UNEVEN_SPACE.search(text):

@@ -140,7 +140,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     White space within a block becomes one space, blocks are joined by one
     space. A null or empty page has an empty text.
     """
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    # ids travel as text: next to a null, pandas would round large numbers
+    rows = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
     removed = unimportant_nodes(rows.select("host", "html"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,7 +154,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "text": pd.Series(texts, dtype=object), "n_chars": [len(t) for t in texts]})
 
     return (rows.join(removed, "host", "left").select("page_id", "url", "html", "nodes")
-            .mapInPandas(extract, "page_id long, url string, text string, n_chars long"))
+            .mapInPandas(extract, "page_id string, url string, text string, n_chars long")
+            .withColumn("page_id", F.col("page_id").cast("long")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ KINDS = {
              r"|(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w])",
     "name": rf"(?<![\p{{L}}\p{{N}}])(?:{TITLES})\.? \p{{Lu}}[\p{{L}}’'-]+(?: \p{{Lu}}[\p{{L}}’'-]+)?",
 }
+SAME_LENGTH_DRAWS = 4
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 # A text with neither of these holds no entity: two cheap tests before the full pattern.
 LIKELY_CHARACTERS = "[0-9@=:]"
@@ -91,16 +92,20 @@ def _invented_name(original: Column, gender: Column, seed: Column) -> Column:
     return F.coalesce(result, original)
 
 
-def _surrogate(kind: Column, gender: Column, form: Column, seed: Column) -> Column:
+def _surrogate(kind: Column, gender: Column, form: Column, seed: Column, attempt: Column) -> Column:
+    """The surrogate drawn with ``seed``. Where so many entities share a short form that draws keep
+    clashing, each attempt after ``SAME_LENGTH_DRAWS`` adds a character."""
     octet = lambda i: (_draw(F.sha2(seed, 256), F.lit(3 * i), 254) + 1).cast("string")
     # The country code of a phone number and of an account stays, and so does the mark of an access key.
     prefix = (F.when(kind == "phone", F.regexp_extract(form, r"^\+\d{1,3}(?=[ ./(-])", 0)).when(kind == "account", F.substring(form, 1, 2))
               .when(kind == "secret", F.regexp_extract(form, "^A[KS]IA(?=[0-9A-Z]{16}$)", 0)).otherwise(""))
     rest = F.substr(form, F.length(prefix) + 1)
+    more = F.greatest(attempt - SAME_LENGTH_DRAWS, F.lit(0))
+    longer = lambda char: _same_shape(F.repeat(char, more), seed)
     return (F.when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
             .when(kind == "domain", F.concat(F.lit("host"), F.substring(F.sha2(seed, 256), 1, 10), F.lit(".example.org")))
-            .when(kind == "name", _invented_name(form, gender, seed))
-            .otherwise(F.concat(prefix, _same_shape(rest, seed))))
+            .when(kind == "name", F.concat(_invented_name(form, gender, seed), longer(F.lower(F.substring(form, 1, 1)))))
+            .otherwise(F.concat(prefix, _same_shape(rest, seed), longer(F.lit("0")))))
 
 
 def _parts(entity: Column) -> Column:
@@ -144,7 +149,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     while True:
         seed = F.concat_ws("|", F.lit(key), "kind", "gender", "canon", F.col("attempt").cast("string"))
         drawn = materialize(distinct.join(attempts, ["kind", "gender", "canon"])
-                            .withColumn("surrogate", _surrogate(F.col("kind"), F.col("gender"), F.col("text"), seed))
+                            .withColumn("surrogate", _surrogate(F.col("kind"), F.col("gender"), F.col("text"), seed, F.col("attempt")))
                             .withColumn("bare", bare(F.col("surrogate"))), "surrogates")
         # Of the entities that share a surrogate, the first by canonical form keeps it.
         owner = F.struct("canon", "gender")

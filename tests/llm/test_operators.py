@@ -135,6 +135,32 @@ def test_packing_keeps_every_token(spark, docs):
     assert fill.max() <= 1024
 
 
+def test_short_entities_stay_distinct(spark):
+    # Made up: every one-digit secret occurs, so no surrogate of one digit is free.
+    rows = [("secret", "", str(d), str(d)) for d in range(10)]
+    table = surrogates.surrogate_table(spark.createDataFrame(rows, "kind string, gender string, canon string, text string"), "key").collect()
+    drawn = {r.surrogate for r in table}
+    assert len(table) == len(drawn) == 10 and not drawn & set("0123456789")
+
+
+def test_ids_equal_those_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(packing.rank_file().replace(".tiktoken", ".json"))
+    encode = packing.encoder(packing.rank_file())
+    for text in [*TEXTS[1:], "end<|endoftext|>", "a <|endoftext|> b  <|endoftext|>", " x's 12 \n\n y "]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_turns_without_a_conversation_form_one(spark):
+    # Made-up turns; the large id would be rounded as a floating-point number.
+    rows = [(None, i, "assistant" if i % 2 else "user", f"turn {9 - i}") for i in range(6)] + [(2**60 + 1, 0, "user", "hello"), (2**60 + 1, None, None, None)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: r for r in chat_windows.chat_windows(frame, packing.rank_file()).collect()}
+    assert set(got) == {None, 2**60 + 1}
+    assert chat_windows.read_turns(got[None].formatted) == [(r[2], r[3]) for r in rows[:6]]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.group_documents(none).count() == 0
@@ -143,6 +169,9 @@ def test_empty_tables(spark, docs):
     assert licences.find_licences(none).count() == 0
     assert packing.pack_documents(none, packing.rank_file()).count() == 0
     assert toxicity.score_documents(none, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert chat_windows.chat_windows(spark.createDataFrame([], "conv_id long, turn int, role string, text string"), packing.rank_file()).count() == 0
+    assert embedding_groups.group_embeddings(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
 def test_licence_words_end_at_any_sign(spark):
