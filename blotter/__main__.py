@@ -4,8 +4,10 @@
     python -m blotter run monthly_seasonality --tables /data/tables --out /data/out/seasonality
     python -m blotter run monthly_area_panel --tables /data/tables --out /data/panel
     python -m blotter snapshot --tables /data/tables --out /data/current_reports
+    python -m blotter run top_locations --tables /data/tables --snapshot /data/current_reports
     python -m blotter stream hourly_counts --source /data/landing/reports --out /data/hourly \
         --checkpoint /shared/checkpoints/hourly [--once]
+    python -m blotter fold --out /data/hourly        # keep reads of hourly_counts cheap
 """
 
 from __future__ import annotations
@@ -47,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder holding reports.parquet and friends")
     run.add_argument("--out", help="where to write the result (one CSV file for the study's "
                                    "small results, else Parquet); printed when omitted")
+    run.add_argument("--snapshot", help="current reports as written by the snapshot command")
     run.add_argument("--master", default=None)
     snap = sub.add_parser("snapshot")
     snap.add_argument("--tables", required=True)
@@ -59,9 +62,14 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress and state")
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     stream.add_argument("--master", default=None)
+    fold = sub.add_parser("fold")
+    fold.add_argument("--out", required=True, help="output folder of the hourly_counts stream")
+    fold.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     analyses = _analyses()
+    if args.command == "run" and args.snapshot and "snapshot" not in inspect.signature(analyses[args.name]).parameters:
+        parser.error(f"{args.name} does not read current reports, so it takes no snapshot")
     if args.command == "list":
         for name, fn in sorted(analyses.items()):
             doc = (fn.__doc__ or "").strip().splitlines()
@@ -76,7 +84,10 @@ def main(argv: list[str] | None = None) -> None:
         source = sinks.source(spark, args.source, table)
         start(source, args.out, args.checkpoint, available_now=args.once).awaitTermination()
         return
-    df = analyses[args.name](spark, args.tables)
+    if args.command == "fold":
+        streams.fold_current_cells(spark, args.out)
+        return
+    df = analyses[args.name](spark, args.tables, **({"snapshot": args.snapshot} if args.snapshot else {}))
     if args.out is None:
         df.show(50, truncate=False)
     elif args.name in RESULT_KEYS:

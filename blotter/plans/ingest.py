@@ -4,8 +4,8 @@
 * ``BatchIngest`` processes files batch by batch in arrival order and records
   each finished batch in a ledger, so a re-run (or a run after a stop at any
   point) picks up exactly the unfinished batches.
-* ``merge_delivered`` upserts the delivered versions into the report table,
-  keeping each report's newest version, and can replace a versioned table.
+* ``merge_into_table`` upserts the delivered versions into the stored report
+  table, keeping each report's newest version.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import current_reports, merge_versions
-from blotter.session import checkpoint_dir, scratch_path
+from blotter.session import checkpoint_dir, materialize
 from blotter.sources import store
 from blotter.sources.report_lines import ParsedLines, batch_ledger, classify, parse_lines
 from blotter.sources.tables import REPORT_COLUMNS
@@ -36,7 +36,8 @@ class BatchIngest:
     ledger second, so a stop between the two only means the batch is written
     again, replacing its own partition: rows never double and never go
     missing. ``batches_per_round`` batches are taken per round in
-    ``(arrived_at, batch_id)`` order.
+    ``(arrived_at, batch_id)`` order. Spark gives each batch as many writers as
+    its bytes need.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, batches_per_round: int = 64):
@@ -81,11 +82,11 @@ class BatchIngest:
         try:
             writer = {"partitionOverwriteMode": "dynamic"}
             (classified.where(F.col("kind") == "data")
-             .select(*REPORT_COLUMNS, "line_no", "batch_id")
+             .select(*REPORT_COLUMNS, "line_no", "batch_id").hint("rebalance", F.col("batch_id"))
              .write.mode("overwrite").options(**writer).partitionBy("batch_id")
              .parquet(self._path("rows")))
             (classified.where(F.col("kind") == "invalid")
-             .select("line_no", "line", "reason", "batch_id")
+             .select("line_no", "line", "reason", "batch_id").hint("rebalance", F.col("batch_id"))
              .write.mode("overwrite").options(**writer).partitionBy("batch_id")
              .parquet(self._path("quarantine")))
             (batch_ledger(classified).select(*LEDGER_COLUMNS)
@@ -133,54 +134,25 @@ def merge_delivered(reports: DataFrame, lines: DataFrame) -> DataFrame:
     return merge_versions(reports, parse_lines(lines).rows)
 
 
-def merge_into_table(spark: SparkSession, table_path: str, lines: DataFrame) -> str:
-    """Replace the versioned report table at ``table_path`` with its merge with ``lines``.
+def create_table(reports: DataFrame, path: str, buckets: int = 256) -> None:
+    """Start the report table at ``path`` with the newest version of every report."""
+    store.write_version(current_reports(reports).select(*REPORT_COLUMNS), path, buckets)
 
-    Re-running with the same lines writes an identical version, so a retried
-    job leaves the table unchanged in content.
-    """
-    merged = merge_delivered(store.read(spark, table_path), lines)
-    return store.replace(merged, table_path)
-
-
-def report_bucket(buckets: int) -> F.Column:
-    """The hash bucket of a report id; every version of a report lands in the same bucket."""
-    return F.pmod(F.xxhash64("report_id"), F.lit(buckets)).cast("int")
 
+def merge_into_table(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    """Upsert the delivered versions into the report table at ``path`` and return it.
 
-def create_bucketed_table(reports: DataFrame, path: str, buckets: int = 256) -> None:
-    """Write the newest version of every report, partitioned into hash buckets of ``report_id``.
-
-    The number of buckets is kept with the table, for later merges. Spark
-    splits large buckets over as many writers as their bytes need.
-    """
-    (current_reports(reports).select(*REPORT_COLUMNS, report_bucket(buckets).alias("bucket"))
-     .hint("rebalance", F.col("bucket"))
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
-    layout = reports.sparkSession.createDataFrame([(buckets,)], "buckets int")
-    layout.write.mode("overwrite").parquet(f"{path}/_layout")
-
-
-def merge_into_buckets(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
-    """Upsert delivered versions into a bucketed report table, rewriting only touched buckets.
-
-    The delivered reports name a few buckets; only those partitions are read
-    (dynamic partition pruning on the bucket column), merged, staged under the
-    shared checkpoint folder and then swapped in with dynamic partition
-    overwrite, so the cost follows the delivery, not the table. Untouched
-    buckets are not rewritten. Re-running with the same lines rewrites the same
-    buckets with the same rows.
+    Only the buckets that hold a delivered report are read and written again;
+    the others' folders stay, so the cost follows the delivery. A table adopted
+    without buckets is dealt into them by its first merge. The new version
+    becomes live in one step. Merging the same lines again changes no row.
     """
-    buckets = spark.read.parquet(f"{path}/_layout").first()["buckets"]
-    delivered = parse_lines(lines).rows.withColumn("bucket", report_bucket(buckets))
-    touched = delivered.select("bucket").distinct()
-    table = spark.read.parquet(path)
-    old = table.join(F.broadcast(touched), "bucket", "left_semi")
-    merged = (merge_versions(old.select(*REPORT_COLUMNS), delivered)
-              .withColumn("bucket", report_bucket(buckets)))
-    staging = scratch_path(spark, "merge-staging")
-    merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).select(*REPORT_COLUMNS, "bucket").hint("rebalance", F.col("bucket"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    delivered = materialize(parse_lines(lines).rows, "delivered")
+    live = store.live_folders(spark, path)
+    buckets = live[0].buckets
+    touched = {r.bucket for r in delivered.select(store.report_bucket(buckets).alias("bucket")).distinct().collect()}
+    stale = [f for f in live if f.bucket is None or f.bucket in touched]
+    if touched or stale:
+        merged = merge_versions(store.read_folders(spark, stale), delivered)
+        store.write_version(merged, path, buckets, kept=[f for f in live if f not in stale])
+    return store.read(spark, path)

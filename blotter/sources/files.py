@@ -8,31 +8,35 @@ already loaded into a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import as_wall_clock
+from blotter.session import materialize
 from blotter.sources.tables import WEATHER_SCHEMA
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every file under ``path``: the ``report_lines`` layout.
 
-    Each file is read whole (``wholetext``) so lines keep their 1-based
-    position; files are delivery-sized, so one file per task is the natural
-    unit. ``batch_id`` is a stable 64-bit hash of the file path and
-    ``arrived_at`` the file's modification time as wall-clock UTC. A final
-    newline does not make an extra empty line.
+    A large file is read in blocks by many tasks. The lines are written once
+    under the shared checkpoint folder with their place in the block; the counts
+    of a file's earlier blocks then give each line its 1-based number.
+    ``batch_id`` is a stable 64-bit hash of the file path and ``arrived_at`` the
+    file's modification time as wall-clock UTC. A final newline does not make an
+    extra empty line.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("value"), F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("_modified")))
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    return (files.select(F.xxhash64("file_name").alias("batch_id"), "file_name",
-                         as_wall_clock(F.col("_modified")).alias("arrived_at"),
-                         F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-            .select("batch_id", "file_name", "arrived_at", (F.col("pos") + 1).cast("int").alias("line_no"),
-                    "line"))
+    lines = materialize(
+        spark.read.text(path, lineSep="\n")
+        .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+                as_wall_clock(F.col("_metadata.file_modification_time")).alias("arrived_at"),
+                F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")), "raw-lines")
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .select("file_name", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    return (lines.join(blocks, ["file_name", "_block"])
+            .select(F.xxhash64("file_name").alias("batch_id"), "file_name", "arrived_at",
+                    (F.col("_at") + F.col("_shift")).cast("int").alias("line_no"), "line"))
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -63,9 +63,9 @@ def start_current_cells(reports: DataFrame, out: str, checkpoint: str,
 
     A streaming aggregate keeps, per ``report_id``, the (beat, hour) cell of
     its newest version in Spark's state store (checkpointed) and emits the
-    reports it changed in update mode. ``read_current_cell_counts`` folds the
-    epochs: a report's latest emitted cell retracts its earlier ones, so a
-    newer version moves the report to its new hour or drops it.
+    reports it changed in update mode. In ``read_current_cell_counts`` a report's
+    latest emitted cell retracts its earlier ones, so a newer version moves the
+    report to its new hour or drops it.
     """
     cell = F.struct(*_cell())
     newest = (reports.groupBy("report_id")
@@ -74,12 +74,52 @@ def start_current_cells(reports: DataFrame, out: str, checkpoint: str,
     return sinks.start(newest, out, checkpoint, "update", available_now=available_now)
 
 
+CELLS = "report_id bigint, area string, window_start timestamp_ntz"
+CELL_COUNTS = "area string, window_start timestamp_ntz, n bigint"
+
+
+def _folded(spark, out: str) -> tuple[int, DataFrame, DataFrame]:
+    """The last folded epoch (-1 if none), each report's cell after it, and the counts of the cells."""
+    cells, counts = [sinks.read_epochs(spark, f"{out.rstrip('/')}-folded/{part}", schema)
+                     for part, schema in (("cells", CELLS), ("counts", CELL_COUNTS))]
+    last = counts.agg(F.max("epoch")).first()[0]
+    last = -1 if last is None else last
+    return last, cells.where(F.col("epoch") == last), counts.where(F.col("epoch") == last)
+
+
+def fold_current_cells(spark, out: str) -> None:
+    """Fold the epochs of ``start_current_cells`` into tables beside ``out``, so that reads stay cheap.
+
+    The newest epoch is left out, as it may still be being written. The counts
+    are written last: a fold that stops midway changes nothing for readers.
+    """
+    last, cells, _ = _folded(spark, out)
+    epochs = sinks.read_epochs(spark, out, CELLS)
+    newest = epochs.agg(F.max("epoch")).first()[0]
+    if newest is None or newest - 1 <= last:
+        return
+    columns = ["report_id", "area", "window_start", "epoch"]
+    newer = epochs.where((F.col("epoch") > last) & (F.col("epoch") < newest))
+    current = sinks.latest_per_key(cells.select(*columns).unionByName(newer.select(*columns)), ["report_id"], ["area", "window_start"])
+    folder = f"{out.rstrip('/')}-folded"
+    current.write.mode("overwrite").parquet(f"{folder}/cells/epoch={newest - 1}")
+    (spark.read.schema(CELLS).parquet(f"{folder}/cells/epoch={newest - 1}").where(F.col("area").isNotNull())
+     .groupBy("area", "window_start").agg(F.count(F.lit(1)).alias("n"))
+     .write.mode("overwrite").parquet(f"{folder}/counts/epoch={newest - 1}"))
+
+
 def read_current_cell_counts(spark, out: str) -> DataFrame:
-    epochs = sinks.read_epochs(spark, out, "report_id bigint, received_at timestamp_ntz, area string, "
-                                          "window_start timestamp_ntz")
-    current = sinks.latest_per_key(epochs, ["report_id"], ["area", "window_start"])
-    return (current.where(F.col("area").isNotNull())
-            .groupBy("area", "window_start").agg(F.count(F.lit(1)).alias("n")))
+    """Reports per beat and hour: the folded counts, changed by the reports of newer epochs."""
+    last, cells, counts = _folded(spark, out)
+    epochs = sinks.read_epochs(spark, out, CELLS).where(F.col("epoch") > last)
+    changed = sinks.latest_per_key(epochs, ["report_id"], ["area", "window_start"])
+    left = cells.join(changed.select("report_id"), "report_id", "left_semi")
+    one = F.lit(1).cast("bigint")
+    return (counts.select("area", "window_start", "n")
+            .unionByName(changed.select("area", "window_start", one.alias("n")))
+            .unionByName(left.select("area", "window_start", (-one).alias("n")))
+            .where(F.col("area").isNotNull())
+            .groupBy("area", "window_start").agg(F.sum("n").alias("n")).where("n > 0"))
 
 
 def start_expiring_cells(reports: DataFrame, out: str, checkpoint: str, time_to_live: str = "7 days",

@@ -9,7 +9,7 @@ import brute
 from blotter import jobs
 from blotter.operators.versions import current_reports
 from blotter.plans import approx
-from blotter.plans.ingest import BatchIngest, ingest, merge_delivered, merge_into_table
+from blotter.plans.ingest import BatchIngest, create_table, ingest, merge_delivered, merge_into_table
 from blotter.sources import store
 from blotter.sources.tables import LINE_SCHEMA, read_table
 from blotter.streaming import jobs as streams
@@ -118,6 +118,11 @@ def test_streams_survive_restarts(spark, data_root, workdir):
             q = start(stream, o, c)
             q.awaitTermination()
             assert q.exception() is None
+        streams.fold_current_cells(spark, f"{out}-cells")
+    folded = [int(d.split("=")[1]) for d in os.listdir(f"{out}-cells-folded/counts") if d.startswith("epoch=")]
+    assert len(folded) > 1
+    for epoch in range(max(folded) + 1):  # a read does not need the folded epochs any more
+        os.rename(f"{out}-cells/epoch={epoch}", f"{workdir}/folded-{epoch}")
     for read, sql, o in ((streams.read_expiring_cell_counts, streams.STREAM_HOURLY_AREA_COUNTS_SQL, out),
                          (streams.read_current_cell_counts, streams.STREAM_HOURLY_AREA_COUNTS_SQL, f"{out}-cells"),
                          (streams.read_late_arrivals, streams.STREAM_LATE_ARRIVALS_SQL, lout),
@@ -182,9 +187,7 @@ def test_delivered_files_and_weather_csv(spark, workdir):
     assert weather == {"2014-04-29": 55, "2014-05-08": None, "2014-05-07": -4}
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, workdir):
-    from blotter.plans.ingest import create_bucketed_table, merge_into_buckets
-
+def test_merge_rewrites_only_touched_buckets(spark, data_root, workdir, monkeypatch):
     tables = f"{data_root}/sf0.01"
     reports = read_table(spark, tables, "reports")
     # a small delivery (one file's first lines) touches only some buckets
@@ -192,14 +195,43 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, data_root, workdir)
     first = all_lines.agg({"batch_id": "min"}).first()[0]
     lines = all_lines.where(f"batch_id = {first} AND line_no <= 20")
     path = f"{workdir}/bucketed"
-    create_bucketed_table(reports, path, buckets=64)
-    before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("bucket=")}
-    once = sorted(merge_into_buckets(spark, path, lines).collect())
+    create_table(reports, path, buckets=64)
+    folders = lambda: {f.bucket: f.location for f in store.live_folders(spark, path)}
+    before, rows = folders(), sorted(store.read(spark, path).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped before the new version went live")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_point", stop)
+        with pytest.raises(RuntimeError):
+            merge_into_table(spark, path, lines)
+    assert folders() == before and sorted(store.read(spark, path).collect()) == rows
+
+    once = sorted(merge_into_table(spark, path, lines).collect())
     assert once == sorted(merge_delivered(reports, lines).collect())
-    after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("bucket=")}
-    assert 0 < sum(before[d] != after[d] for d in before) < len(before)
-    twice = sorted(merge_into_buckets(spark, path, lines).collect())
-    assert twice == once
+    assert 0 < sum(before[b] != f for b, f in folders().items()) <= 20
+    assert sorted(merge_into_table(spark, path, lines).collect()) == once
+
+
+def test_large_files_are_read_in_blocks(spark, workdir):
+    from blotter.sources.files import read_delivered_files
+
+    os.makedirs(f"{workdir}/large")
+    # Lines made up for the test, some of them empty.
+    texts = {name: [f"{name} {i} é" * (i % 4) for i in range(n)] for name, n in (("a", 400), ("b", 3))}
+    for name, lines in texts.items():
+        with open(f"{workdir}/large/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        got = read_delivered_files(spark, f"{workdir}/large").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for name, lines in texts.items():
+        own = sorted((r.line_no, r.line) for r in got if r.file_name.endswith(f"{name}.csv"))
+        assert own == list(enumerate(lines, 1))
 
 
 def test_only_one_trailing_carriage_return_is_dropped(spark):
