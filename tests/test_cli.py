@@ -22,3 +22,12 @@ def test_snapshot_and_stream_commands(spark, data_root, workdir):
     main(["stream", "new_locations", "--source", f"{tables}/reports.parquet", "--out", f"{workdir}/new",
           "--checkpoint", f"{workdir}/new-ck", "--once"])
     assert spark.read.parquet(f"{workdir}/new").count() > 0
+
+
+def test_run_reads_a_snapshot(spark, data_root, workdir):
+    tables = f"{data_root}/sf0.001"
+    main(["snapshot", "--tables", tables, "--out", f"{workdir}/current"])
+    for name, more in (("direct", []), ("snapshot", ["--snapshot", f"{workdir}/current"])):
+        main(["run", "location_counts", "--tables", tables, "--out", f"{workdir}/{name}", *more])
+    direct, snapshot = [sorted(spark.read.parquet(f"{workdir}/{name}").collect()) for name in ("direct", "snapshot")]
+    assert direct == snapshot
