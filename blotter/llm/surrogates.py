@@ -28,7 +28,7 @@ TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
 KINDS = {
     "email": r"(?<![\w.+-])[\p{L}\p{N}_.+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)+",
     "secret": r"(?<![\p{L}\p{N}])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])"
-              r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'=:]{6,200}",
+              r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'=:]{6,}+[^\s\"']*+",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
     "number": r"(?<![\p{L}\p{N}.+])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])"
@@ -56,16 +56,18 @@ def _draw(hex_digits: Column, place: Column, choices: int) -> Column:
     return F.conv(F.substr(hex_digits, place % 60 + 1, F.lit(3)), 16, 10).cast("int") % choices
 
 
-def _same_shape(entity: Column, seed: Column) -> Column:
+def _same_shape(entity: Column, seed: Column, one_spelling: bool = False) -> Column:
     """Replace each digit and letter by another one of the same class, case and script.
 
     The draw depends on how many digits and letters stand before, so another
-    punctuation of the same entity gives the same digits and letters.
+    punctuation of the same entity gives the same digits and letters. With
+    ``one_spelling`` it depends on the place alone, which long entities need:
+    counting takes time that grows with the square of their length.
     """
     hexadecimal = entity.rlike("^[0-9a-f]+$")
 
     def swap(char: Column, index: Column) -> Column:
-        place = F.length(F.regexp_replace(F.substr(entity, F.lit(1), index), r"[^\p{L}\p{N}]", ""))
+        place = index if one_spelling else F.length(F.regexp_replace(F.substr(entity, F.lit(1), index), r"[^\p{L}\p{N}]", ""))
         # One more hash for every 20 characters keeps long entities from repeating themselves.
         digits = F.sha2(F.concat_ws("|", seed, F.floor(place / 20).cast("string")), 256)
         pick = lambda letters: F.substr(F.lit(letters), _draw(digits, place * 3, len(letters)) + 1, F.lit(1))
@@ -105,6 +107,7 @@ def _surrogate(kind: Column, gender: Column, form: Column, seed: Column, attempt
     return (F.when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
             .when(kind == "domain", F.concat(F.lit("host"), F.substring(F.sha2(seed, 256), 1, 10), F.lit(".example.org")))
             .when(kind == "name", F.concat(_invented_name(form, gender, seed), longer(F.lower(F.substring(form, 1, 1)))))
+            .when(kind == "secret", F.concat(prefix, _same_shape(rest, seed, one_spelling=True), longer(F.lit("0"))))
             .otherwise(F.concat(prefix, _same_shape(rest, seed), longer(F.lit("0")))))
 
 
@@ -147,9 +150,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     taken = distinct.select(F.col("kind").alias("_kind"), bare(F.col("text")).alias("_bare")).distinct()
     attempts = distinct.select("kind", "gender", "canon").distinct().withColumn("attempt", F.lit(0))
     while True:
-        seed = F.concat_ws("|", F.lit(key), "kind", "gender", "canon", F.col("attempt").cast("string"))
-        drawn = materialize(distinct.join(attempts, ["kind", "gender", "canon"])
-                            .withColumn("surrogate", _surrogate(F.col("kind"), F.col("gender"), F.col("text"), seed, F.col("attempt")))
+        # Hashed before the join, so that a long entity is not hashed again for each of its characters.
+        seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "gender", "canon", F.col("attempt").cast("string")), 256)
+        drawn = materialize(distinct.join(attempts.withColumn("seed", seed), ["kind", "gender", "canon"])
+                            .withColumn("surrogate", _surrogate(F.col("kind"), F.col("gender"), F.col("text"), F.col("seed"), F.col("attempt")))
                             .withColumn("bare", bare(F.col("surrogate"))), "surrogates")
         # Of the entities that share a surrogate, the first by canonical form keeps it.
         owner = F.struct("canon", "gender")

@@ -65,6 +65,15 @@ def test_surrogates_agree_across_documents_and_spellings(spark):
     assert re.search(r"г-жа [а-яА-Я]+$", third) and null is None and empty == ""
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    # Made-up secrets: one much longer than usual, one with the signs that also stand before a secret.
+    long, signs = "Ab3x" * 5000, "hunter22:second=third"
+    frame = spark.createDataFrame([(0, f"token={long} end"), (1, f"password: {signs} end")], "doc_id long, text string")
+    first, second = [r.text for r in surrogates.replace_personal_data(frame).orderBy("doc_id").collect()]
+    assert len(first) == len(long) + 10 and first.endswith(" end") and "Ab3xAb3x" not in first
+    assert second.endswith(" end") and not re.search("hunter|second|third", second)
+
+
 def test_licence_phrases_are_located(spark, docs):
     got = {r.doc_id: r for r in licences.find_licences(docs).collect()}
     assert (got[3].n_words, got[3].n_base, got[3].first_word, got[3].labels, got[3].score) == (5, 1, 3, "mit", 1.0)
