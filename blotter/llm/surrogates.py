@@ -23,6 +23,11 @@ MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "г-н", "г
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "г-жа", "госпожа", "κυρία"]
 OTHER_TITLES = ["Dr", "Prof"]
 TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+TITLED = rf"(?:(?:{TITLES})\.? )+"  # also several, as in Herr Dr.
+# Small words inside a name, and a name's words: initials and capitalised words. A single letter
+# without a dot is an initial if another word of the name follows.
+PARTICLES = r"(?:(?:af|al|av|bin|da|das|de|dei|del|della|den|der|di|do|dos|du|el|ibn|la|le|ten|ter|van|vom|von|zu|zum|zur) ){0,3}"
+NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}’'-]+|\.|(?= \p{Lu}))"
 
 # Kinds of entities, in the order in which they are tried at a place of the text.
 KINDS = {
@@ -35,13 +40,13 @@ KINDS = {
               r"|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ ./-]?\(?\d{1,5}\)?){2,6}(?![\p{L}\p{N}])"
              r"|(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{TITLES})\.? \p{{Lu}}[\p{{L}}’'-]+(?: \p{{Lu}}[\p{{L}}’'-]+)?",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){TITLED}{PARTICLES}{NAME_WORD}(?:(?: {PARTICLES}|(?<=\.)-?){NAME_WORD})*+",
 }
 SAME_LENGTH_DRAWS = 4
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 # A text with neither of these holds no entity: two cheap tests before the full pattern.
 LIKELY_CHARACTERS = "[0-9@=:]"
-LIKELY_NAME = rf"(?=[{''.join(sorted({t[0] for t in TITLES.split('|')}))}])(?:{TITLES})\.? \p{{Lu}}"
+LIKELY_NAME = rf"(?=[{''.join(sorted({t[0] for t in TITLES.split('|')}))}])(?:{TITLES})\.? {PARTICLES}\p{{Lu}}"
 
 LOWER_LATIN, LOWER_GREEK, LOWER_CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя"
 SCRIPTS = {  # letters of a script: consonants and vowels of invented names, endings by gender
@@ -108,6 +113,7 @@ def _surrogate(kind: Column, gender: Column, form: Column, seed: Column, attempt
             .when(kind == "domain", F.concat(F.lit("host"), F.substring(F.sha2(seed, 256), 1, 10), F.lit(".example.org")))
             .when(kind == "name", F.concat(_invented_name(form, gender, seed), longer(F.lower(F.substring(form, 1, 1)))))
             .when(kind == "secret", F.concat(prefix, _same_shape(rest, seed, one_spelling=True), longer(F.lit("0"))))
+            .when(kind == "initial", _same_shape(form, seed))
             .otherwise(F.concat(prefix, _same_shape(rest, seed), longer(F.lit("0")))))
 
 
@@ -115,22 +121,24 @@ def _parts(entity: Column) -> Column:
     """Cut an entity into the pieces that are replaced each on their own, with kind, gender and canonical form.
 
     Names are cut into their words and addresses at the ``@``, so that a first
-    name, a surname or a mail host reads the same wherever it occurs.
+    name, a surname or a mail host reads the same wherever it occurs. The last
+    word of a name is the surname, which has no gender.
     """
     piece = lambda kind, text, canon=None, gender=None: F.struct(
         F.lit(kind).alias("kind"), (F.lit("") if gender is None else gender).alias("gender"), text.alias("text"),
         F.coalesce(canon if canon is not None else text, F.lit("")).alias("canon"))
     whole = {k: entity.rlike(f"^(?:{KINDS[k]})$") for k in ("email", "ip", "account", "number", "phone", "name")}
     local, host = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
-    title = F.regexp_extract(entity, rf"^(?:{TITLES})\.? ", 0)
-    names = F.split(F.substr(entity, F.length(title) + 1), " ")
-    bare = F.regexp_replace(title, r"\.? $", "")
-    gender = F.when(bare.isin(MALE_TITLES), "male").when(bare.isin(FEMALE_TITLES), "female").otherwise("")
+    title = F.regexp_extract(entity, f"^{TITLED}", 0)
+    words = F.regexp_extract_all(F.substr(entity, F.length(title) + 1), F.lit(r"\p{L}[\p{L}\p{M}’'-]*|[^\p{L}]+"), F.lit(0))
+    titled = lambda titles: title.rlike(rf"(?:^| )(?:{'|'.join(titles)})\.? ")
+    gender = F.when(titled(MALE_TITLES), "male").when(titled(FEMALE_TITLES), "female").otherwise("")
+    name = F.transform(words, lambda word, i: F.when(word.rlike(r"^\p{Lu}\p{M}*$"), piece("initial", word, F.lower(word)))
+                       .when(word.rlike(r"^\p{Lu}"), piece("name", word, F.lower(word), F.when(i < F.size(words) - 1, gender).otherwise("")))
+                       .otherwise(piece("", word)))
     digits = F.regexp_replace(entity, r"[^0-9A-Z]", "")
     return (F.when(whole["email"], F.array(piece("email", local, F.lower(entity)), piece("", F.lit("@")), piece("domain", host, F.lower(host))))
-            .when(whole["name"], F.concat(F.array(piece("", title)), F.when(F.size(names) > 1, F.array(
-                piece("name", names[0], F.lower(names[0]), gender), piece("", F.lit(" ")), piece("name", F.get(names, F.lit(1)), F.lower(F.get(names, F.lit(1)))))
-            ).otherwise(F.array(piece("name", names[0], F.lower(names[0]))))))
+            .when(whole["name"], F.concat(F.array(piece("", title)), name))
             .when(whole["ip"], F.array(piece("ip", entity)))
             .when(whole["phone"], F.array(piece("phone", entity, digits)))
             .when(whole["account"], F.array(piece("account", entity, digits)))
@@ -160,7 +168,8 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         first = drawn.groupBy("kind", "bare").agg(F.min(owner).alias("owner"))
         clashes = materialize(
             drawn.join(first, ["kind", "bare"]).join(taken, (F.col("kind") == F.col("_kind")) & (F.col("bare") == F.col("_bare")), "left")
-            .where((owner != F.col("owner")) | F.col("_bare").isNotNull())
+            # Initials are too few to be kept apart; one only must not stay as it is.
+            .where(F.when(F.col("kind") == "initial", F.col("bare") == bare(F.col("text"))).otherwise((owner != F.col("owner")) | F.col("_bare").isNotNull()))
             .select("kind", "gender", "canon").distinct().withColumn("again", F.lit(1)), "clashes")
         if clashes.isEmpty():
             return drawn.select(*columns, "surrogate")

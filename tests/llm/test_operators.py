@@ -74,6 +74,18 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     assert second.endswith(" end") and not re.search("hunter|second|third", second)
 
 
+def test_every_word_of_a_titled_name_is_replaced(spark):
+    # Invented people.
+    texts = ["Dr. Anna Maria Schmidt came.", "Mr. John Q. Smith. They left", "Herr Dr. J.-P. von der Heide, Mrs Smith", "Mr. A B Smith I"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first, second, third, fourth = [r.text for r in surrogates.replace_personal_data(frame).orderBy("doc_id").collect()]
+    assert not re.search("Anna|Maria|Schmidt|John|Smith|Heide", " ".join([first, second, third, fourth]))
+    assert re.fullmatch(r"Dr\. [A-Z][a-z]+ [A-Z][a-z]+ [A-Z][a-z]+ came\.", first)
+    surname = re.fullmatch(r"Mr\. [A-Z][a-z]+ [A-PR-Z]\. ([A-Z][a-z]+)\. They left", second)[1]
+    assert re.fullmatch(rf"Herr Dr\. [A-IK-Z]\.-[A-OQ-Z]\. von der [A-Z][a-z]+, Mrs {surname}", third)
+    assert re.fullmatch(rf"Mr\. [B-Z] [AC-Z] {surname} I", fourth)
+
+
 def test_licence_phrases_are_located(spark, docs):
     got = {r.doc_id: r for r in licences.find_licences(docs).collect()}
     assert (got[3].n_words, got[3].n_base, got[3].first_word, got[3].labels, got[3].score) == (5, 1, 3, "mit", 1.0)
