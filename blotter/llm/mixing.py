@@ -151,8 +151,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it. A repeated ``doc_id`` counts once."""
-    docs = docs.dropDuplicates(["doc_id"])
-    copies = mix_documents(docs).where("copies > 0").select(F.col("doc_id").alias("_mixed_id"), F.col("copies").cast("int").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id") == F.col("_mixed_id"))
+    """The rows of ``docs``, each as often as the mix takes it. Ids may be missing or repeated."""
+    # A row is known by its whole content, which doesn't change between runs; equal rows add up their copies.
+    keyed = docs.withColumn("_key", F.sha2(F.to_json(F.struct(*docs.columns)), 256))
+    copies = (mix_documents(keyed.select(F.col("_key").alias("doc_id"), "text", "source")).where("copies > 0")
+              .groupBy(F.col("doc_id").alias("_key")).agg(F.sum("copies").cast("int").alias("_copies")))
+    return (keyed.dropDuplicates(["_key"]).join(copies, "_key")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

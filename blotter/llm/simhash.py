@@ -161,6 +161,14 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays, once."""
-    surplus = group_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_surplus_id"))
-    return docs.dropDuplicates(["doc_id"]).join(surplus, F.col("doc_id") == F.col("_surplus_id"), "left_anti")
+    """The rows of ``docs`` without near-duplicates: of each group one row stays, that with the smallest ``doc_id``.
+
+    Ids may be missing or repeated: only the texts decide which rows form a group.
+    """
+    # Written once, so that the rows keep their numbers.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = group_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    kept = (groups.join(rows.select("_row", order.alias("order")), "_row")
+            .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first._row").alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

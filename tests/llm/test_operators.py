@@ -144,6 +144,16 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.repeat_documents(docs).columns == docs.columns
 
 
+def test_stages_keep_rows_without_an_id_of_their_own(spark):
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, " ".join(f"w{i}x{j}" for j in range(30)), "s") for i in range(30)]
+    frame = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, source string")
+    kept = simhash.keep_one_per_group(frame)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(rows, frame.schema).collect()))
+    # One source of equal sizes: the mix takes 1.5 times its words.
+    mixed = mixing.repeat_documents(frame).collect()
+    assert len(mixed) == 48 and {tuple(r) for r in mixed} == set(rows)
+
+
 def test_packing_keeps_every_token(spark, docs):
     encode = packing.encoder(packing.rank_file())
     pieces = packing.pack_documents(docs, packing.rank_file()).toPandas()
