@@ -4,7 +4,8 @@ A rolling hash over the last ``WINDOW`` bytes decides where a chunk ends: at
 block size ``2**level`` a place is a boundary if its rolling hash ends in
 ``level`` zero bits, so the boundaries of a level are among those of the level
 below. Each chunk becomes one character. An edit changes only the characters of
-the chunks it touches. A fingerprint is ``level:signature:...`` with signatures at
+the chunks it touches. Chunks that the text repeats are drawn together, so that a
+text of many repeats still shows its detail. A fingerprint is ``level:signature:...`` with signatures at
 the text's own block size and at the next larger ones; two fingerprints are
 compared at the smallest block size that both have.
 """
@@ -77,11 +78,25 @@ def _chunk_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return _scramble(np.concatenate(hashes)) if hashes else np.array([], "u8")
 
 
+def _drawn_together(hashes: np.ndarray) -> np.ndarray:
+    """Each chunk where it first occurs; a run of chunks that all occurred before becomes one hash."""
+    new = np.zeros(len(hashes), bool)
+    new[np.unique(hashes, return_index=True)[1]] = True
+    if new.all():
+        return hashes
+    starts = new.copy()
+    starts[1:] |= new[:-1]
+    at = np.flatnonzero(starts)
+    linked = hashes.copy()
+    linked[1:] += np.where(starts[1:], np.uint64(0), _scramble(hashes[:-1]))  # the order within a run counts
+    return np.where(new[at], hashes[at], _scramble(np.add.reduceat(_scramble(linked), at)))
+
+
 def _signature(data: np.ndarray, zeros: np.ndarray, level: int) -> str:
     ends = np.flatnonzero(zeros >= level) + 1
     if len(data) and (not len(ends) or ends[-1] != len(data)):
         ends = np.append(ends, len(data))
-    return ALPHABET[(_chunk_hashes(data, ends) >> np.uint64(58)).astype("int64")].tobytes().decode()
+    return ALPHABET[(_drawn_together(_chunk_hashes(data, ends)) >> np.uint64(58)).astype("int64")].tobytes().decode()
 
 
 def fingerprint(text: str | None) -> str:
@@ -92,7 +107,11 @@ def fingerprint(text: str | None) -> str:
         # The finest level with a signature of at most LONGEST characters.
         counts = np.bincount(zeros, minlength=65)[::-1].cumsum()[::-1]
         level = int(np.argmax(counts < LONGEST))
-        return ":".join([str(level), *(_signature(data, zeros, level + i) for i in range(LEVELS))])
+        signatures = [_signature(data, zeros, level + i) for i in range(LEVELS)]
+        # Repeats make the boundaries of finer levels many, but their signatures may still be short enough.
+        while level and len(signatures[0]) < LONGEST // 2 and len(finer := _signature(data, zeros, level - 1)) <= LONGEST:
+            level, signatures = level - 1, [finer, *signatures[:-1]]
+        return ":".join([str(level), *signatures])
 
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -101,6 +101,14 @@ def test_piecewise_hash_follows_edits():
     assert piecewise_hash.fingerprint(None) == piecewise_hash.fingerprint("")
 
 
+def test_piecewise_hash_of_repeats_keeps_detail():
+    rng = np.random.default_rng(4)
+    first, second = ["".join(chr(97 + c) for c in rng.integers(0, 26, 300)) for _ in range(2)]
+    a, b, edited = [piecewise_hash.fingerprint(t).split(":") for t in (first * 100, second * 100, first * 60 + "edit" + first * 40)]
+    assert min(len(a[1]), len(b[1])) >= 16 and a[1] != b[1]
+    assert a[0] == edited[0] and a[1][:16] == edited[1][:16]
+
+
 def test_chunk_hashes_do_not_depend_on_the_stretch(monkeypatch):
     text = LONG[:5000]
     whole = piecewise_hash.fingerprint(text)
