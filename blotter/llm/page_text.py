@@ -4,8 +4,9 @@ The pages of a host are merged into one style tree: a node is a place in the
 markup (its enclosing elements with their classes), and holds how often it
 occurs, how its layout varies and how its content varies over the site's
 different pages. A node whose content and layout hardly vary has low entropy and
-so low importance: it is a notice or frame repeated from page to page, and its
-branch is removed from every page of the host. What the markup itself declares
+so low importance: it is a notice or frame repeated from page to page, and its own
+text is removed from every page of the host. A branch goes only if everything in
+it is unimportant. What the markup itself declares
 to be a menu, header, footer, sidebar, advert, form, script or comment section
 is removed everywhere; what it declares to be the article stays.
 """
@@ -148,9 +149,9 @@ def main_text(pages: DataFrame) -> DataFrame:
         for pdf in batches:
             texts = []
             for html, nodes in zip(pdf["html"], pdf["nodes"]):
-                low = () if nodes is None else tuple(nodes)
+                low = () if nodes is None else set(nodes)
                 texts.append(" ".join(text for node, text, declared in page_blocks(html)
-                                      if declared or not any(node == n or node.startswith(n + "/") for n in low)))
+                                      if declared or node not in low))
             yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "text": pd.Series(texts, dtype=object), "n_chars": [len(t) for t in texts]})
 
     return (rows.join(removed, "host", "left").select("page_id", "url", "html", "nodes")

@@ -144,6 +144,16 @@ def test_main_text_leaves_out_repeated_and_declared_parts(spark):
     assert got[0] == "story aaa & more end" and got[90] == got[91] == ""
 
 
+def _texts(spark, pages):
+    frame = spark.createDataFrame([(i, "http://h.example/x", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.main_text(frame).orderBy("page_id").collect()]
+
+
+def test_a_notice_in_a_wrapper_leaves_the_story_below(spark):
+    pages = [f"<body><a>Skip to content</a><div><p>story {c * 3}</p></div></body>" for c in "abcdefgh"]
+    assert _texts(spark, pages) == [f"story {c * 3}" for c in "abcdefgh"]
+
+
 def test_mix_meets_targets(spark, docs):
     rows = [(i, "w " * (i * 7 % 50 + 1), f"s{i % 4}" if i % 4 else None) for i in range(800)]
     got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
