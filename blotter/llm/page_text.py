@@ -14,7 +14,6 @@ is removed everywhere; what it declares to be the article stays.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -40,6 +39,10 @@ cookie cookies disqus footer header menu modal nav navbar navigation newsletter
 share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1
+
+
 def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
     """``(node, text, declared)`` for each block of text, in page order.
 
@@ -111,19 +114,23 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """``host, nodes``: the low-importance nodes of each host's style tree, over its different pages."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows: Counter = Counter()
+            rows, read = [], set()
             for host, html in zip(pdf["host"], pdf["html"]):
+                page = _digest(html or "")
+                if (host, page) in read:
+                    continue
+                read.add((host, page))
                 by_node: dict[str, list[str]] = {}
                 for node, text, declared in page_blocks(html):
                     if not declared:
                         by_node.setdefault(node, []).append(text)
                 for node, texts in by_node.items():
-                    content = xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "replace")) >> 1
-                    rows[host, node, content, len(texts)] += 1
-            yield pd.DataFrame([(*k, n) for k, n in rows.items()], columns=["host", "node", "content", "layout", "pages"], dtype=object)
+                    rows.append((host, page, node, _digest("\n".join(texts)), len(texts)))
+            yield pd.DataFrame(rows, columns=["host", "page", "node", "content", "layout"], dtype=object)
 
-    nodes = pages.mapInPandas(describe, "host string, node string, content long, layout int, pages long")
-    seen = materialize(nodes.groupBy("host", "node", "content", "layout").agg(F.sum("pages").alias("pages")), "style-tree")
+    # Copies of a page count once.
+    nodes = pages.mapInPandas(describe, "host string, page long, node string, content long, layout int").distinct()
+    seen = materialize(nodes.groupBy("host", "node", "content", "layout").agg(F.count(F.lit(1)).alias("pages")), "style-tree")
     totals = seen.groupBy("host", "node").agg(F.sum("pages").alias("total")).where(F.col("total") >= LEAST_PAGES)
 
     def varies(by: str) -> DataFrame:

@@ -154,6 +154,11 @@ def test_a_notice_in_a_wrapper_leaves_the_story_below(spark):
     assert _texts(spark, pages) == [f"story {c * 3}" for c in "abcdefgh"]
 
 
+def test_copies_of_a_page_count_once(spark):
+    pages = ["<div><p>the same story</p></div>"] * 20 + [f"<div><p>story {c * 3}</p></div>" for c in "abcdefgh"]
+    assert _texts(spark, pages) == ["the same story"] * 20 + [f"story {c * 3}" for c in "abcdefgh"]
+
+
 def test_mix_meets_targets(spark, docs):
     rows = [(i, "w " * (i * 7 % 50 + 1), f"s{i % 4}" if i % 4 else None) for i in range(800)]
     got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
