@@ -43,16 +43,18 @@ def _digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
+def page_blocks(html: str | None) -> list[tuple[int, str, bool]]:
     """``(node, text, declared)`` for each block of text, in page order.
 
+    A node is a hash of its element's tag and classes and of the node around it.
+
     Blocks in declared menus, adverts and the like are left out; ``declared`` is
     true inside a declared article. Broken markup is read as browsers do: an end
     tag closes what is open inside, one without a start is passed over.
     """
     html = html or ""
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, node, apart, in an article
-    blocks: list[tuple[str, str, bool]] = []
+    open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, node, apart, in an article
+    blocks: list[tuple[int, str, bool]] = []
     pieces: list[str] = []
 
     def close_block() -> None:
@@ -95,7 +97,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
             pass
         elif tag in APART or APART_NAMES & set(re.split(r"[^a-z]+", names)) and tag not in ("body", "html"):
             apart = True
-        open_.append((tag, f"{node}/{tag}{'.' + names if names else ''}"[:400], apart, inside))
+        open_.append((tag, _digest(f"{node}/{tag}.{names}"), apart, inside))
     close_block()
     return blocks
 
@@ -120,7 +122,7 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
                 if (host, page) in read:
                     continue
                 read.add((host, page))
-                by_node: dict[str, list[str]] = {}
+                by_node: dict[int, list[str]] = {}
                 for node, text, declared in page_blocks(html):
                     if not declared:
                         by_node.setdefault(node, []).append(text)
@@ -129,7 +131,7 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["host", "page", "node", "content", "layout"], dtype=object)
 
     # Copies of a page count once.
-    nodes = pages.mapInPandas(describe, "host string, page long, node string, content long, layout int").distinct()
+    nodes = pages.mapInPandas(describe, "host string, page long, node long, content long, layout int").distinct()
     seen = materialize(nodes.groupBy("host", "node", "content", "layout").agg(F.count(F.lit(1)).alias("pages")), "style-tree")
     totals = seen.groupBy("host", "node").agg(F.sum("pages").alias("total")).where(F.col("total") >= LEAST_PAGES)
 

@@ -159,6 +159,12 @@ def test_copies_of_a_page_count_once(spark):
     assert _texts(spark, pages) == ["the same story"] * 20 + [f"story {c * 3}" for c in "abcdefgh"]
 
 
+def test_long_class_lists_keep_nodes_apart(spark):
+    wrapper = f'<div class="{"wide " * 100}">'
+    pages = [f"{wrapper * 4}<p>same notice</p><section>story {c * 3}</section>" for c in "abcdefgh"]
+    assert _texts(spark, pages) == [f"story {c * 3}" for c in "abcdefgh"]
+
+
 def test_mix_meets_targets(spark, docs):
     rows = [(i, "w " * (i * 7 % 50 + 1), f"s{i % 4}" if i % 4 else None) for i in range(800)]
     got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
