@@ -6,9 +6,9 @@ occurs, how its layout varies and how its content varies over the site's
 different pages. A node whose content and layout hardly vary has low entropy and
 so low importance: it is a notice or frame repeated from page to page, and its own
 text is removed from every page of the host. A branch goes only if everything in
-it is unimportant. What the markup itself declares
-to be a menu, header, footer, sidebar, advert, form, script or comment section
-is removed everywhere; what it declares to be the article stays.
+it is unimportant. This holds inside a declared article too. Of the rest, what the
+markup itself declares to be a menu, header, footer, sidebar, advert, form or
+comment section is removed as well, because such parts often vary.
 """
 
 from __future__ import annotations
@@ -44,12 +44,12 @@ def _digest(text: str) -> int:
 
 
 def page_blocks(html: str | None) -> list[tuple[int, str, bool]]:
-    """``(node, text, declared)`` for each block of text, in page order.
+    """``(node, text, apart)`` for each block of text, in page order.
 
     A node is a hash of its element's tag and classes and of the node around it.
 
-    Blocks in declared menus, adverts and the like are left out; ``declared`` is
-    true inside a declared article. Broken markup is read as browsers do: an end
+    ``apart`` is true in declared menus, adverts and the like. Scripts and styles
+    are left out. Broken markup is read as browsers do: an end
     tag closes what is open inside, one without a start is passed over.
     """
     html = html or ""
@@ -61,12 +61,12 @@ def page_blocks(html: str | None) -> list[tuple[int, str, bool]]:
         text = " ".join(unescape("".join(pieces)).split()) if pieces else ""
         pieces.clear()
         if text:
-            blocks.append((open_[-1][1], text, open_[-1][3]))
+            blocks.append((open_[-1][1], text, open_[-1][2]))
 
     at = 0
     while True:
         m = MARKUP.search(html, at)
-        if not open_[-1][2] and (m.start() if m else len(html)) > at:
+        if (m.start() if m else len(html)) > at:
             pieces.append(html[at:m.start() if m else len(html)])
         if m is None:
             break
@@ -123,9 +123,8 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
                     continue
                 read.add((host, page))
                 by_node: dict[int, list[str]] = {}
-                for node, text, declared in page_blocks(html):
-                    if not declared:
-                        by_node.setdefault(node, []).append(text)
+                for node, text, _ in page_blocks(html):
+                    by_node.setdefault(node, []).append(text)
                 for node, texts in by_node.items():
                     rows.append((host, page, node, _digest("\n".join(texts)), len(texts)))
             yield pd.DataFrame(rows, columns=["host", "page", "node", "content", "layout"], dtype=object)
@@ -159,8 +158,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for html, nodes in zip(pdf["html"], pdf["nodes"]):
                 low = () if nodes is None else set(nodes)
-                texts.append(" ".join(text for node, text, declared in page_blocks(html)
-                                      if declared or node not in low))
+                texts.append(" ".join(text for node, text, apart in page_blocks(html)
+                                      if not apart and node not in low))
             yield pd.DataFrame({"page_id": pdf["page_id"], "url": pdf["url"], "text": pd.Series(texts, dtype=object), "n_chars": [len(t) for t in texts]})
 
     return (rows.join(removed, "host", "left").select("page_id", "url", "html", "nodes")

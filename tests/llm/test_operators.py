@@ -165,6 +165,11 @@ def test_long_class_lists_keep_nodes_apart(spark):
     assert _texts(spark, pages) == [f"story {c * 3}" for c in "abcdefgh"]
 
 
+def test_a_notice_repeated_in_the_article_goes(spark):
+    pages = [f"<main><div>same notice</div><p>story {c * 3}</p></main>" for c in "abcdefgh"]
+    assert _texts(spark, pages) == [f"story {c * 3}" for c in "abcdefgh"]
+
+
 def test_mix_meets_targets(spark, docs):
     rows = [(i, "w " * (i * 7 % 50 + 1), f"s{i % 4}" if i % 4 else None) for i in range(800)]
     got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
