@@ -151,7 +151,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     # ids travel as text: next to a null, pandas would round large numbers
     rows = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
-    removed = unimportant_nodes(rows.select("host", "html"))
+    # Written, so that Spark knows how small it is and doesn't shuffle the pages by host to join it.
+    removed = materialize(unimportant_nodes(rows.select("host", "html")), "unimportant")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
