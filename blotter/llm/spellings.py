@@ -35,18 +35,25 @@ WORDS_AT_ONCE = 500_000
 # One trie level for each; letters that stand in none form the last level.
 LETTER_GROUPS = ["e", "n", "t", "i", "a", "o", "r", "s", "h", "u", "l", "dc", "mgp", "bfvwy", "éèêëäöüßçñóíáàâ"]
 LEVELS = len(LETTER_GROUPS) + 1
-RUN = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {u: u + 32 for u in range(ord("A"), ord("Z") + 1)}
+LETTERS = "A-Za-zÀ-ÿ"
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+
+
+def lower_latin(text: str) -> str:
+    """The text with A-Z in lower case; letters with accents keep their case."""
+    return text.encode().translate(LOWER).decode()
 
 
 def word_counts(texts: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
     """``word, n``: runs of Latin letters in ``text``, A-Z lower-cased, that are long and frequent enough."""
+    run = re.compile(f"[{LETTERS}]{{{least_letters},}}")
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         table = lambda: pd.DataFrame({"word": pd.Series(list(counts.keys()), dtype=object), "n": list(counts.values())})
         for pdf in batches:
             for text in pdf["text"]:
-                counts.update(w for w in RUN.findall((text or "").translate(LOWER)) if len(w) >= least_letters)
+                counts.update(run.findall(lower_latin(text or "")))
                 if len(counts) > WORDS_AT_ONCE:
                     yield table()
                     counts.clear()
