@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import versions
-from blotter.plans import (approx, comovement, forecast, hotspots, ingest, near_repeats, periods, quality, revisions,
+from blotter.plans import (approx, blocks, comovement, forecast, hotspots, ingest, levels, near_repeats, periods, quality, revisions,
                            seasonality, study)
-from blotter.session import scratch_path
+from blotter.session import materialize, scratch_path
 from blotter.sources import report_lines, store, tables
 from blotter.sources.sinks import write_result, write_table
 from blotter.streaming import jobs as streams
@@ -512,3 +512,24 @@ def near_repeat_offences(spark: SparkSession, tables_dir: str, snapshot: str | N
 def weekly_lag_forecast(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
     """Every beat's next week forecast from its own past weeks, with the error on a held-out year."""
     return forecast.weekly_lag_forecast(_current(spark, tables_dir, snapshot))
+
+
+def block_spellings(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
+    """One name for every block, however its address was typed, as a lookup table."""
+    return _table("block_spellings", blocks.block_spellings(_current(spark, tables_dir, snapshot)))
+
+
+def delivered_version_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered report version beside the one in force before it."""
+    delivered = materialize(report_lines.parse_lines(tables.report_lines(spark, tables_dir)).rows, "delivered")
+    return revisions.delivered_version_effects(tables.reports(spark, tables_dir), delivered)
+
+
+def beat_change_points(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Months in which a beat's usual incident level shifted."""
+    return levels.beat_change_points(_current(spark, tables_dir, snapshot))
+
+
+def time_to_next_incident(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
+    """How soon a block is hit again by the same kind of offence."""
+    return blocks.time_to_next_incident(_current(spark, tables_dir, snapshot))

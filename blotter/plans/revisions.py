@@ -11,6 +11,7 @@ from blotter.operators.panels import monthly_panel
 from blotter.operators.versions import CURRENT_REPORTS_SQL
 from blotter.plans.seasonality import SPAN_END, SPAN_START
 from blotter.session import checkpoint_dir
+from blotter.sources.tables import REPORT_COLUMNS, REPORT_SCHEMA
 
 
 def monthly_totals_as_known(reports: DataFrame, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
@@ -102,3 +103,44 @@ FROM current LEFT JOIN last ON old_area = area
 WHERE regexp_matches(area, '^[0-9]{{4}}$') AND occurred_at >= TIMESTAMP '2001-01-01'
   AND occurred_at < TIMESTAMP '2015-06-01' GROUP BY 1, 2
 """
+
+
+COMPARED = REPORT_COLUMNS[REPORT_COLUMNS.index("case_number"):REPORT_COLUMNS.index("area") + 1]
+SHOWN = ["occurred_at", "location", "code", "area"]
+
+
+def delivered_version_effects(reports: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each delivered version beside the version of its report that was in force before it.
+
+    ``delivered`` holds the report columns with ``batch_id`` and ``line_no``. A
+    version is a time at which a report was received; a delivered line stands
+    for it before a row of ``reports``, and the last line before earlier ones.
+    ``changed`` names the columns that differ from the previous version, whichever
+    input that came from (empty text is no value); it is null without one.
+    ``newest`` tells whether no later version is known.
+
+    Of the report table only the rows of delivered reports are kept, before
+    anything is sorted. One pass over each report's versions in order then
+    finds the previous and the next one.
+    """
+    known = (reports.join(delivered.select("report_id").distinct(), "report_id", "left_semi")
+             .select(*REPORT_COLUMNS, F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("int").alias("line_no")))
+    rows = known.unionByName(delivered.select(*REPORT_COLUMNS, "batch_id", "line_no"))
+    # Rows of ``reports`` have no batch and so come first among equal times.
+    order = Window.partitionBy("report_id").orderBy("received_at", F.col("batch_id").asc_nulls_first(), "line_no")
+    is_version = ~F.lead("received_at").over(order).eqNullSafe(F.col("received_at"))
+    versions = rows.withColumn("is_version", is_version).where("is_version")
+    in_order = Window.partitionBy("report_id").orderBy("received_at")
+    stored = F.struct(*COMPARED, "received_at")
+    paired = versions.withColumn("previous", F.lag(stored).over(in_order)).withColumn("newest", F.lead("report_id").over(in_order).isNull())
+
+    def value(name: str, col: str) -> F.Column:
+        is_text = REPORT_SCHEMA[name].dataType.typeName() == "string"
+        return F.nullif(F.col(col), F.lit("")) if is_text else F.col(col)
+
+    differs = [F.when(~value(c, c).eqNullSafe(value(c, f"previous.{c}")), c) for c in COMPARED]
+    changed = F.when(F.col("previous").isNotNull(), F.array_compact(F.array(*differs)))
+    beside = [col for c in SHOWN for col in (F.col(c), F.col(f"previous.{c}").alias(f"previous_{c}"))]
+    return (paired.where(F.col("batch_id").isNotNull())
+            .select("report_id", "received_at", "batch_id", "line_no", F.col("previous.received_at").alias("previous_received_at"),
+                    changed.alias("changed"), "newest", *beside))

@@ -192,7 +192,7 @@ def area_month_zscores(incidents: DataFrame, areas: DataFrame, start: str = SPAN
     """How unusual each beat-month is against the same calendar month in the beat's other years.
 
     Every beat of ``areas`` by every whole month of the span in which it was
-    active, zero-filled. ``mean`` and ``sd`` are the population mean and deviation
+    active (``active_to`` is the first day without it), zero-filled. ``mean`` and ``sd`` are the population mean and deviation
     over the same calendar month of the other years, the judged one left out;
     ``z = (n - mean) / sd``. All three are null without another year, ``z`` also
     when the others are all equal.
@@ -200,7 +200,7 @@ def area_month_zscores(incidents: DataFrame, areas: DataFrame, start: str = SPAN
     from blotter.operators.panels import monthly_grid
 
     active = (F.col("month") >= F.col("active_from")) & (
-        F.col("active_to").isNull() | (F.last_day("month") <= F.col("active_to")))
+        F.col("active_to").isNull() | (F.last_day("month") < F.col("active_to")))
     grid = (monthly_grid(incidents, areas, start, end)
             .join(areas.select("area", "active_from", "active_to"), "area").where(active))
     same_month = Window.partitionBy("area", F.month("month"))
@@ -222,7 +222,7 @@ m AS (SELECT CAST(d AS DATE) AS month FROM generate_series(TIMESTAMP '2001-01-01
 c AS (SELECT area, CAST(date_trunc('month', occurred_at) AS DATE) AS month, count(*) AS n FROM current
       WHERE {_SPAN} GROUP BY 1, 2),
 g AS (SELECT a.area, m.month, coalesce(c.n, 0)::BIGINT AS n
-      FROM areas a JOIN m ON m.month >= a.active_from AND (a.active_to IS NULL OR last_day(m.month) <= a.active_to)
+      FROM areas a JOIN m ON m.month >= a.active_from AND (a.active_to IS NULL OR last_day(m.month) < a.active_to)
       LEFT JOIN c ON c.area = a.area AND c.month = m.month),
 s AS (SELECT g.area, g.month, any_value(g.n) AS n, avg(o.n) AS mean, stddev_pop(o.n) AS sd
       FROM g LEFT JOIN g o ON o.area = g.area AND month(o.month) = month(g.month) AND o.month <> g.month GROUP BY 1, 2)
