@@ -68,8 +68,8 @@ def running_totals(turns: DataFrame, vocabulary: str) -> DataFrame:
     ordered = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
                .repartitionByRange("conv_id", "turn", "role", "text").sortWithinPartitions("conv_id", "turn", "role", "text")
                .withColumn("stretch", F.spark_partition_id()))
-    kinds = "conv_id string, turn int, role string, text string, stretch int, tokens long, place long, before long, longs long"
-    measured = materialize(ordered.withColumn("turn", F.col("turn").cast("int")).mapInPandas(measure, kinds), "turns")
+    kinds = "conv_id string, role string, text string, stretch int, tokens long, place long, before long, longs long"
+    measured = materialize(ordered.drop("turn").mapInPandas(measure, kinds), "turns")
     # What a stretch adds to the later stretches of the same conversation: one row for each, few per conversation.
     ends = measured.groupBy("conv_id", "stretch").agg(F.count(F.lit(1)).alias("places"), F.sum("tokens").alias("tokens"), F.max("longs").alias("longs"))
     earlier = ends.select("conv_id", F.col("stretch").alias("_earlier"), "places", "tokens", "longs")

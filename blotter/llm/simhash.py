@@ -171,4 +171,4 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
     kept = (groups.join(rows.select("_row", order.alias("order")), "_row")
             .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first._row").alias("_row")))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "_row", "left_semi").drop("_row")

@@ -5,7 +5,9 @@ identity numbers, access keys, secrets and titled names are found by one
 pattern. Every distinct entity of the corpus gets one surrogate, derived from a
 secret key and the entity's canonical form, so that the same person or number
 reads the same wherever it occurs. Digits stay digits, letters keep their case
-and script, punctuation stays; names keep the gender that their title shows.
+and script, punctuation stays; names keep the gender that their titles show.
+Where a text names somebody with a title, the words of that name are replaced
+wherever else they stand in it.
 
 Collision checks keep entities apart: a surrogate that two entities share, or
 that is itself an entity of the corpus, is drawn again until none is left.
@@ -14,6 +16,9 @@ Documents without personal data pass through unchanged and are never shuffled.
 
 from __future__ import annotations
 
+import hashlib
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +28,17 @@ MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "г-н", "г
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "г-жа", "госпожа", "κυρία"]
 OTHER_TITLES = ["Dr", "Prof"]
 TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
-TITLED = rf"(?:(?:{TITLES})\.? )+"  # also several, as in Herr Dr.
+TITLED = rf"(?:(?:{TITLES})\.? ){{1,8}}"  # also several, as in Herr Dr.
 # Small words inside a name, and a name's words: initials and capitalised words. A single letter
 # without a dot is an initial if another word of the name follows.
 PARTICLES = r"(?:(?:af|al|av|bin|da|das|de|dei|del|della|den|der|di|do|dos|du|el|ibn|la|le|ten|ter|van|vom|von|zu|zum|zur) ){0,3}"
 NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}’'-]+|\.|(?= \p{Lu}))"
+# A word of a name by itself, without the ending of a genitive.
+REST_OF_WORD = r"[\p{L}\p{M}-]*+(?:[’'](?!s(?!\p{L}))\p{L}[\p{L}\p{M}-]*+)*+"
 
 # Kinds of entities, in the order in which they are tried at a place of the text.
 KINDS = {
-    "email": r"(?<![\w.+-])[\p{L}\p{N}_.+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)+",
+    "email": r"(?<![\w.+-])[\p{L}\p{N}_.+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)++",
     "secret": r"(?<![\p{L}\p{N}])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])"
               r"|(?<=(?i:password|passwd|secret|token|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'=:]{6,}+[^\s\"']*+",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
@@ -44,6 +51,9 @@ KINDS = {
 }
 SAME_LENGTH_DRAWS = 4
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+# In a text with a titled name every capitalised word may mention that name again.
+MENTION = rf"(?<![\p{{L}}\p{{N}}])\p{{Lu}}{REST_OF_WORD}"
+ANY_OR_MENTION = f"{ANY}|{MENTION}"
 # A text with neither of these holds no entity: two cheap tests before the full pattern.
 LIKELY_CHARACTERS = "[0-9@=:]"
 LIKELY_NAME = rf"(?=[{''.join(sorted({t[0] for t in TITLES.split('|')}))}])(?:{TITLES})\.? {PARTICLES}\p{{Lu}}"
@@ -61,15 +71,17 @@ def _draw(hex_digits: Column, place: Column, choices: int) -> Column:
     return F.conv(F.substr(hex_digits, place % 60 + 1, F.lit(3)), 16, 10).cast("int") % choices
 
 
-def _same_shape(entity: Column, seed: Column, one_spelling: bool = False) -> Column:
+def _same_shape(entity: Column, seed: Column, hexadecimal: Column | None = None, one_spelling: bool = False) -> Column:
     """Replace each digit and letter by another one of the same class, case and script.
 
     The draw depends on how many digits and letters stand before, so another
     punctuation of the same entity gives the same digits and letters. With
     ``one_spelling`` it depends on the place alone, which long entities need:
-    counting takes time that grows with the square of their length.
+    counting takes time that grows with the square of their length. Where
+    ``hexadecimal`` holds, letters stay below g; it must be a stored column, as
+    it is looked at for every letter.
     """
-    hexadecimal = entity.rlike("^[0-9a-f]+$")
+    hexadecimal = F.lit(False) if hexadecimal is None else hexadecimal
 
     def swap(char: Column, index: Column) -> Column:
         place = index if one_spelling else F.length(F.regexp_replace(F.substr(entity, F.lit(1), index), r"[^\p{L}\p{N}]", ""))
@@ -99,7 +111,22 @@ def _invented_name(original: Column, gender: Column, seed: Column) -> Column:
     return F.coalesce(result, original)
 
 
-def _surrogate(kind: Column, gender: Column, form: Column, seed: Column, attempt: Column) -> Column:
+def _other_letters(text: Column, key: str) -> Column:
+    """Replace each letter by another one of its script and case; different letters stay different.
+
+    The key puts the letters into a circle, in which each becomes the next.
+    Letters with accents stay.
+    """
+    letters = others = ""
+    for alphabet in (LOWER_LATIN, LOWER_GREEK.replace("ς", ""), LOWER_CYRILLIC):
+        circle = sorted(alphabet, key=lambda letter: hashlib.sha256(f"{key}|{letter}".encode()).digest())
+        following = circle[1:] + circle[:1]
+        letters += "".join(circle) + "".join(circle).upper()
+        others += "".join(following) + "".join(following).upper()
+    return F.translate(text, letters, others)
+
+
+def _surrogate(kind: Column, gender: Column, form: Column, seed: Column, attempt: Column, hexadecimal: Column, key: str) -> Column:
     """The surrogate drawn with ``seed``. Where so many entities share a short form that draws keep
     clashing, each attempt after ``SAME_LENGTH_DRAWS`` adds a character."""
     octet = lambda i: (_draw(F.sha2(seed, 256), F.lit(3 * i), 254) + 1).cast("string")
@@ -112,9 +139,14 @@ def _surrogate(kind: Column, gender: Column, form: Column, seed: Column, attempt
     return (F.when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
             .when(kind == "domain", F.concat(F.lit("host"), F.substring(F.sha2(seed, 256), 1, 10), F.lit(".example.org")))
             .when(kind == "name", F.concat(_invented_name(form, gender, seed), longer(F.lower(F.substring(form, 1, 1)))))
-            .when(kind == "secret", F.concat(prefix, _same_shape(rest, seed, one_spelling=True), longer(F.lit("0"))))
-            .when(kind == "initial", _same_shape(form, seed))
-            .otherwise(F.concat(prefix, _same_shape(rest, seed), longer(F.lit("0")))))
+            .when(kind == "secret", F.concat(prefix, _same_shape(rest, seed, hexadecimal, one_spelling=True), longer(F.lit("0"))))
+            .when((kind == "initial") & (_other_letters(form, key) != form), _other_letters(form, key))
+            .otherwise(F.concat(prefix, _same_shape(rest, seed, hexadecimal), longer(F.lit("0")))))
+
+
+def _piece(kind: str, text: Column, canon: Column | None = None, gender: Column | None = None) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), (F.lit("") if gender is None else gender).alias("gender"), text.alias("text"),
+                    F.coalesce(canon if canon is not None else text, F.lit("")).alias("canon"))
 
 
 def _parts(entity: Column) -> Column:
@@ -124,13 +156,11 @@ def _parts(entity: Column) -> Column:
     name, a surname or a mail host reads the same wherever it occurs. The last
     word of a name is the surname, which has no gender.
     """
-    piece = lambda kind, text, canon=None, gender=None: F.struct(
-        F.lit(kind).alias("kind"), (F.lit("") if gender is None else gender).alias("gender"), text.alias("text"),
-        F.coalesce(canon if canon is not None else text, F.lit("")).alias("canon"))
+    piece = _piece
     whole = {k: entity.rlike(f"^(?:{KINDS[k]})$") for k in ("email", "ip", "account", "number", "phone", "name")}
     local, host = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
     title = F.regexp_extract(entity, f"^{TITLED}", 0)
-    words = F.regexp_extract_all(F.substr(entity, F.length(title) + 1), F.lit(r"\p{L}[\p{L}\p{M}’'-]*|[^\p{L}]+"), F.lit(0))
+    words = F.regexp_extract_all(F.substr(entity, F.length(title) + 1), F.lit(rf"\p{{L}}{REST_OF_WORD}|[^\p{{L}}]+"), F.lit(0))
     titled = lambda titles: title.rlike(rf"(?:^| )(?:{'|'.join(titles)})\.? ")
     gender = F.when(titled(MALE_TITLES), "male").when(titled(FEMALE_TITLES), "female").otherwise("")
     name = F.transform(words, lambda word, i: F.when(word.rlike(r"^\p{Lu}\p{M}*$"), piece("initial", word, F.lower(word)))
@@ -147,65 +177,79 @@ def _parts(entity: Column) -> Column:
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """One surrogate for each distinct ``kind, gender, canon, text`` of ``entities``.
+    """One surrogate for each distinct ``kind, canon, text`` of ``entities``, which also have a ``gender``.
 
     Spellings of one canonical form (a phone number with and without dashes)
-    share their seed and so their digits. Returns the columns and ``surrogate``.
+    share their seed and so their digits. A name has the gender that most of its
+    titles show. Returns the columns and ``surrogate``.
     """
-    columns = ["kind", "gender", "canon", "text"]
-    distinct = materialize(entities.select(*columns).distinct(), "entities")
+    columns = ["kind", "canon", "text"]
+    genders = entities.groupBy("kind", "canon").agg(F.coalesce(F.mode(F.nullif("gender", F.lit("")), True), F.lit("")).alias("gender"))
+    distinct = materialize(entities.select(*columns).distinct().join(genders, ["kind", "canon"])
+                           .withColumn("hexadecimal", F.col("text").rlike("^[0-9a-f]+$")), "entities")
     bare = lambda c: F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}.]", ""))
     taken = distinct.select(F.col("kind").alias("_kind"), bare(F.col("text")).alias("_bare")).distinct()
-    attempts = distinct.select("kind", "gender", "canon").distinct().withColumn("attempt", F.lit(0))
+    attempts = distinct.select("kind", "canon").distinct().withColumn("attempt", F.lit(0))
     while True:
         # Hashed before the join, so that a long entity is not hashed again for each of its characters.
-        seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "gender", "canon", F.col("attempt").cast("string")), 256)
-        drawn = materialize(distinct.join(attempts.withColumn("seed", seed), ["kind", "gender", "canon"])
-                            .withColumn("surrogate", _surrogate(F.col("kind"), F.col("gender"), F.col("text"), F.col("seed"), F.col("attempt")))
+        seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "canon", F.col("attempt").cast("string")), 256)
+        drawn = materialize(distinct.join(attempts.withColumn("seed", seed), ["kind", "canon"])
+                            .withColumn("surrogate", _surrogate(F.col("kind"), F.col("gender"), F.col("text"), F.col("seed"), F.col("attempt"), F.col("hexadecimal"), key))
                             .withColumn("bare", bare(F.col("surrogate"))), "surrogates")
         # Of the entities that share a surrogate, the first by canonical form keeps it.
-        owner = F.struct("canon", "gender")
-        first = drawn.groupBy("kind", "bare").agg(F.min(owner).alias("owner"))
+        first = drawn.groupBy("kind", "bare").agg(F.min("canon").alias("owner"))
         clashes = materialize(
-            drawn.join(first, ["kind", "bare"]).join(taken, (F.col("kind") == F.col("_kind")) & (F.col("bare") == F.col("_bare")), "left")
-            # Initials are too few to be kept apart; one only must not stay as it is.
-            .where(F.when(F.col("kind") == "initial", F.col("bare") == bare(F.col("text"))).otherwise((owner != F.col("owner")) | F.col("_bare").isNotNull()))
-            .select("kind", "gender", "canon").distinct().withColumn("again", F.lit(1)), "clashes")
+            drawn.where("kind != 'initial'")  # the circle of letters keeps initials apart
+            .join(first, ["kind", "bare"]).join(taken, (F.col("kind") == F.col("_kind")) & (F.col("bare") == F.col("_bare")), "left")
+            .where((F.col("canon") != F.col("owner")) | F.col("_bare").isNotNull())
+            .select("kind", "canon").distinct().withColumn("again", F.lit(1)), "clashes")
         if clashes.isEmpty():
             return drawn.select(*columns, "surrogate")
-        attempts = (drawn.select("kind", "gender", "canon", "attempt").distinct().join(clashes, ["kind", "gender", "canon"], "left")
-                    .select("kind", "gender", "canon", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")))
+        attempts = (drawn.select("kind", "canon", "attempt").distinct().join(clashes, ["kind", "canon"], "left")
+                    .select("kind", "canon", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")))
 
 
-def replace_personal_data(docs: DataFrame, key: str = "corpus") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` with surrogates for the personal data in ``text``; all columns stay.
 
     A null or empty text stays as it is; equal texts stay equal. ``key`` is the
     secret from which surrogates derive: with another key they all differ.
     """
-    likely = F.coalesce(F.col("text").rlike(LIKELY_CHARACTERS) | F.col("text").rlike(LIKELY_NAME), F.lit(False))
+    has_name = F.col("text").rlike(LIKELY_NAME)
+    likely = F.coalesce(F.col("text").rlike(LIKELY_CHARACTERS) | has_name, F.lit(False))
+    either = lambda cut: F.when(has_name, cut(ANY_OR_MENTION)).otherwise(cut(ANY))
     # Entities belong to the text, not to the row, so that copies of a text are looked up once.
     found = materialize(
-        docs.where(likely).select(F.sha2("text", 256).alias("digest"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
+        docs.where(likely).select(F.sha2("text", 256).alias("digest"), either(lambda p: F.regexp_extract_all("text", F.lit(p), F.lit(0))).alias("found"))
         .where(F.size("found") > 0).dropDuplicates(["digest"])
-        .select("digest", F.posexplode("found").alias("place", "entity")).withColumn("parts", _parts(F.col("entity")))
-        .select("digest", "place", F.posexplode("parts").alias("part", "piece")).select("digest", "place", "part", "piece.*"), "found")
+        .select("digest", F.posexplode("found").alias("place", "entity"))
+        .withColumn("mention", F.col("entity").rlike(rf"^{MENTION}$"))
+        .withColumn("parts", F.when(~F.col("mention"), _parts(F.col("entity"))).otherwise(F.array(_piece("name", F.col("entity"), F.lower("entity")))))
+        .select("digest", "place", "mention", F.posexplode("parts").alias("part", "piece")).select("digest", "place", "mention", "part", "piece.*"), "found")
+    named = found.where("kind = 'name' and not mention").select("digest", "canon").distinct().withColumn("named", F.lit(True))
+    # A capitalised word that is no word of a titled name in its text stays.
+    found = materialize(found.join(named, ["digest", "canon"], "left")
+                        .withColumn("kind", F.when(F.col("mention") & F.col("named").isNull(), "").otherwise(F.col("kind"))).drop("named"), "entities")
     private = found.where("kind != ''")
     table = surrogate_table(private, key)
-    columns = ["kind", "gender", "canon", "text"]
-    pieces = (private.join(table, columns).select("digest", "place", "part", "surrogate")
+    pieces = (private.join(table, ["kind", "canon", "text"]).select("digest", "place", "part", "surrogate")
               .unionByName(found.where("kind = ''").select("digest", "place", "part", F.col("text").alias("surrogate"))))
-    news = (pieces.groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("place", "part", "surrogate"))).alias("_pieces"))
-            .withColumnRenamed("digest", "_digest"))
-    # The text between the entities, each followed by the pieces of the entity at that place.
-    between = F.split("text", ANY, -1)
-    joined = F.array_join(F.transform(between, lambda t, i: F.concat(
-        t, F.array_join(F.transform(F.filter("_pieces", lambda p: p["place"] == i), lambda p: p["surrogate"]), ""))), "")
+    in_order = lambda *columns: F.array_sort(F.collect_list(F.struct(*columns)))
+    # What stands at each place of a text, then all places in order.
+    places = pieces.groupBy("digest", "place").agg(F.array_join(F.transform(in_order("part", "surrogate"), lambda p: p["surrogate"]), "").alias("written"))
+    news = places.groupBy(F.col("digest").alias("_digest")).agg(in_order("place", "written").alias("_written"))
+    joined = F.array_join(F.transform(either(lambda p: F.split("text", p, -1)), lambda between, i: F.concat(
+        between, F.coalesce(F.get("_written", i)["written"], F.lit("")))), "")
     changed = (docs.where(likely).join(news, F.sha2("text", 256) == F.col("_digest"), "left")
                .withColumn("text", F.when(F.col("_digest").isNull(), F.col("text")).otherwise(joined)))
-    return docs.where(~likely).unionByName(changed.select(*docs.columns))
+    return docs.where(~likely).unionByName(changed.drop("_digest", "_written"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret in the session's setting ``spark.blotter.surrogateKey``; without it, a new one for each run."""
+    return spark.conf.get("spark.blotter.surrogateKey", None) or secrets.token_hex(32)
 
 
 def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data."""
-    return replace_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return replace_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"), surrogate_key(spark))

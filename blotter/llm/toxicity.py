@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,6 @@ def word_set(text: str | None) -> set[str]:
 
 def word_features(word: str) -> list[str]:
     """The word itself, its beginnings (``abc-``) and its endings (``-abc``)."""
-    word = word[:40]
     return [word, *(f"{word[:n]}-" for n in range(3, min(7, len(word)))), *(f"-{word[-n:]}" for n in range(3, min(7, len(word))))]
 
 
@@ -141,19 +141,26 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every row of ``docs`` (``doc_id, text``).
+class Classifier:
+    """Scores texts from 0 to 1; small enough to be sent to every task."""
 
-    ``labels`` (``doc_id, toxic``) teach the classifier, except for the held-out
-    third of the ids; their texts come from ``labelled_docs``, by default
-    ``docs``. Null and empty texts get the score of a text without words. Without
-    a toxic and a clean label every score is the share of toxic labels, or 0.
+    def __init__(self, chosen: list[str], weights: np.ndarray, intercept: float):
+        self.vectorise, self.weights, self.intercept = Vectoriser(chosen), weights, intercept
+
+    def __call__(self, texts: Iterable[str | None]) -> np.ndarray:
+        sums = np.array([self.weights[self.vectorise(word_set(t))].sum() for t in texts], "float64") + self.intercept
+        return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
+
+
+def fit_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Learn from ``labels`` (``doc_id, toxic``) of ``docs`` (``doc_id, text``), except for the held-out third of the ids.
+
+    Without a toxic and a clean label every score is the share of toxic labels, or 0.
     """
-    source = docs if labelled_docs is None else labelled_docs
     known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
     # The labels are broadcast: there are at most SAMPLE_ROWS.
-    sample = materialize(source.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"), "labelled")
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"), "labelled")
     chosen = choose_features(sample)
 
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,16 +174,22 @@ def score_documents(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame
     rows = sample.mapInPandas(numbered, "toxic int, found array<int>, swapped array<int>").toPandas()
     toxic = rows["toxic"].to_numpy("float64")
     if chosen and 0 < toxic.sum() < len(toxic):
-        weights, intercept = fit_weights([list(f) for f in rows["found"]], [None if s is None else list(s) for s in rows["swapped"]], toxic, len(chosen))
-    else:
-        share = toxic.mean() if len(toxic) else 0.0
-        weights, intercept = np.zeros(len(chosen)), float(np.log((share + 1e-9) / (1 - share + 1e-9)))
+        return Classifier(chosen, *fit_weights([list(f) for f in rows["found"]], [None if s is None else list(s) for s in rows["swapped"]], toxic, len(chosen)))
+    share = toxic.mean() if len(toxic) else 0.0
+    return Classifier(chosen, np.zeros(len(chosen)), float(np.log((share + 1e-9) / (1 - share + 1e-9))))
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for every row of ``docs`` (``doc_id, text``), learnt as ``fit_classifier`` says.
+
+    Null and empty texts get the score of a text without words; repeated rows
+    and rows without an id are scored each on their own.
+    """
+    classify = fit_classifier(docs, labels)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vectorise = Vectoriser(chosen)
         for pdf in batches:
-            sums = np.array([weights[vectorise(word_set(t))].sum() for t in pdf["text"]]) + intercept
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "score": 1 / (1 + np.exp(-np.clip(sums, -500, 500)))})
+            yield pd.DataFrame({"doc_id": pdf["doc_id"], "score": classify(pdf["text"])})
 
     # ids travel as text: next to a null, pandas would round large numbers
     return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(score, "doc_id string, score double")
@@ -190,6 +203,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier does not reject."""
-    rejected = score_documents(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_rejected_id"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected_id"), "left_anti")
+    """The rows of ``docs`` that the classifier does not reject, with all their columns.
+
+    Each row is judged by its own text, also where ids are missing or shared.
+    """
+    classify, text = fit_classifier(docs, labels), docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(classify(batch.column(text).to_pylist()) < REJECT_AT))
+
+    # Numbered for the while, as columns may have any name.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return plain.mapInArrow(clean, plain.schema).toDF(*docs.columns)

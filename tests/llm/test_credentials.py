@@ -15,7 +15,7 @@ def spans(text):
 def test_secrets_by_form():
     assert spans("Token = 'abcdefgh' token=short7c PASSWD:12345678 api-key=abcdefgh") == [
         ("assign", "Token = 'abcdefgh"), ("assign", "PASSWD:12345678")]
-    assert spans(f"{KEY} {KEY[:15]} x{'0a' * 16}g {'0a' * 15}") == [("access", KEY), ("hex", "0a" * 16)]
+    assert spans(f"{KEY} {KEY[:15]}\n\nx{'0a' * 16}g {'0a' * 15}") == [("access", KEY), ("hex", "0a" * 16)]
     # Letters that only ignoring case in Unicode would accept: a long s and a Kelvin sign.
     assert spans("paſsword=abcdefgh apiKey=abcdefgh") == []
 

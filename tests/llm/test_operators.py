@@ -57,7 +57,7 @@ def test_surrogates_agree_across_documents_and_spellings(spark):
     # Invented people and numbers.
     texts = ["Mr. John Smith, j.smith@corp.com, +1 (988) 555-2485", "call +1 988 555 2485, ask Mrs Smith or J.Smith@corp.com", "Herr Müller, г-жа Петрова", None, ""]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    first, second, third, null, empty = [r.text for r in surrogates.replace_personal_data(frame).orderBy("doc_id").collect()]
+    first, second, third, null, empty = [r.text for r in surrogates.replace_personal_data(frame, "key").orderBy("doc_id").collect()]
     assert not re.search("Smith|corp|555|Müller|Петрова", " ".join([first, second, third]))
     digits = lambda t: re.sub(r"\D", "", re.search(r"\+1[\d ()-]+", t)[0])
     assert digits(first) == digits(second)
@@ -69,7 +69,7 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     # Made-up secrets: one much longer than usual, one with the signs that also stand before a secret.
     long, signs = "Ab3x" * 5000, "hunter22:second=third"
     frame = spark.createDataFrame([(0, f"token={long} end"), (1, f"password: {signs} end")], "doc_id long, text string")
-    first, second = [r.text for r in surrogates.replace_personal_data(frame).orderBy("doc_id").collect()]
+    first, second = [r.text for r in surrogates.replace_personal_data(frame, "key").orderBy("doc_id").collect()]
     assert len(first) == len(long) + 10 and first.endswith(" end") and "Ab3xAb3x" not in first
     assert second.endswith(" end") and not re.search("hunter|second|third", second)
 
@@ -78,7 +78,7 @@ def test_every_word_of_a_titled_name_is_replaced(spark):
     # Invented people.
     texts = ["Dr. Anna Maria Schmidt came.", "Mr. John Q. Smith. They left", "Herr Dr. J.-P. von der Heide, Mrs Smith", "Mr. A B Smith I"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    first, second, third, fourth = [r.text for r in surrogates.replace_personal_data(frame).orderBy("doc_id").collect()]
+    first, second, third, fourth = [r.text for r in surrogates.replace_personal_data(frame, "key").orderBy("doc_id").collect()]
     assert not re.search("Anna|Maria|Schmidt|John|Smith|Heide", " ".join([first, second, third, fourth]))
     assert re.fullmatch(r"Dr\. [A-Z][a-z]+ [A-Z][a-z]+ [A-Z][a-z]+ came\.", first)
     surname = re.fullmatch(r"Mr\. [A-Z][a-z]+ [A-PR-Z]\. ([A-Z][a-z]+)\. They left", second)[1]
@@ -213,7 +213,8 @@ def test_ids_equal_those_of_the_tokenizers_library():
 
     reference = Tokenizer.from_file(packing.rank_file().replace(".tiktoken", ".json"))
     encode = packing.encoder(packing.rank_file())
-    for text in [*TEXTS[1:], "end<|endoftext|>", "a <|endoftext|> b  <|endoftext|>", " x's 12 \n\n y "]:
+    spaces = [f"a{space}{end}" for space in ("\n" * 2_000_000, " " * 20_000, "\t " * 20_000, " \u3000" * 9000) for end in ("b", "", "<|endoftext|>", "\x1c", "\n\x1d ")]
+    for text in [*TEXTS[1:], *spaces, "end<|endoftext|>", "a <|endoftext|> b  <|endoftext|>", " x's 12 \n\n y "]:
         assert np.frombuffer(encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
@@ -230,7 +231,7 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.group_documents(none).count() == 0
     assert mixing.mix_documents(none).count() == 0
-    assert surrogates.replace_personal_data(none).count() == 0
+    assert surrogates.replace_personal_data(none, "key").count() == 0
     assert licences.find_licences(none).count() == 0
     assert packing.pack_documents(none, packing.rank_file()).count() == 0
     assert toxicity.score_documents(none, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
@@ -252,9 +253,28 @@ def test_rows_without_an_id_are_kept(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
     ids = sorted([r[0] for r in rows], key=str)
     labels = spark.createDataFrame([(2**60 + 1, 1), (None, None)], "doc_id long, toxic int")
-    for result in (simhash.group_documents(frame), surrogates.replace_personal_data(frame), licences.find_licences(frame),
+    for result in (simhash.group_documents(frame), surrogates.replace_personal_data(frame, "key"), licences.find_licences(frame),
                    toxicity.score_documents(frame, labels), mixing.mix_documents(frame),
                    piecewise_hash.with_fingerprints(frame, {"text": "print"})):
         assert sorted([r.doc_id for r in result.collect()], key=str) == ids
     packed = packing.pack_documents(frame, packing.rank_file())
     assert {r.doc_id for r in packed.collect()} == set(ids)
+
+
+def test_each_row_is_kept_or_rejected_by_its_own_text(spark):
+    # Made-up words; "grubfoo" stands for an insult.
+    rows = [(i, "grubfoo you" if i % 4 == 0 else "calm words", 2**60 + i, "x") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(None, 1)], "doc_id long, toxic int")
+    odd = [(None, "grubfoo you", None, "y"), (None, "calm words", 1, "y"), (8, "calm words", 2, "y"), (8, None, 3, None), (9, "grubfoo you", 4, "y")]
+    frame = spark.createDataFrame(rows + odd, "doc_id long, text string, score long, `a.b` string")
+    kept = toxicity.keep_clean(frame, labels)
+    assert kept.schema == frame.schema
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in frame.collect() if "grubfoo" not in (r.text or ""))
+    assert toxicity.keep_clean(frame.limit(0), labels).count() == 0
+
+
+def test_turn_numbers_may_be_large(spark):
+    # Made-up turns.
+    rows = [(1, 2**40 + i, "user", f"turn {i}") for i in range(3)] + [(1, None, "user", "first")]
+    window, = chat_windows.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), packing.rank_file()).collect()
+    assert [t for _, t in chat_windows.read_turns(window.formatted)] == ["first", "turn 0", "turn 1", "turn 2"]
