@@ -23,7 +23,7 @@ def slips(word):
 
 def test_misspelt_pairs_match_all_pairs(spark):
     draw = random.Random(2)
-    words = {"".join(draw.choice("abcd") for _ in range(draw.randint(4, 6))) for _ in range(250)}
+    words = {"".join(draw.choice("abcd") for _ in range(draw.randint(4, 6))) for _ in range(400)}
     forms = [f"0{i % 2} W {w}" for i, w in enumerate(sorted(words))] + ["0 W abcde1", "0 W abcde2", "abcde abcde", "abcdd abcde", "abcdd abcdd"]
     got = {tuple(r) for r in blocks.misspelt_pairs(spark.createDataFrame([(f,) for f in forms], "form string")).collect()}
 
