@@ -75,8 +75,9 @@ def co_moving_area_groups(incidents: DataFrame, threshold: float = 0.8, start: s
     links = (all_pair_correlations(incidents, start, end)
              .where(F.col("r") >= threshold)
              .select(F.col("area_a").alias("src"), F.col("area_b").alias("dst")))
-    linked = links.select(F.explode(F.array("src", "dst")).alias("id"))
-    labels = graph.component_sizes(graph.connected_components(linked, links))
+    others = graph.component_links(links)  # every linked beat but the smallest of each group
+    smallest = others.select(F.col("component").alias("id"), "component").distinct()
+    labels = graph.component_sizes(others.unionByName(smallest))
     return labels.select(F.col("id").alias("area"), F.col("component").alias("grp"), "size")
 
 
