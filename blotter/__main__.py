@@ -21,8 +21,8 @@ from blotter.plans.study import RESULT_KEYS
 from blotter.session import build_session
 from blotter.sources import tables
 from blotter.sources.sinks import write_result, write_table
+from blotter.streaming import alerts, sinks
 from blotter.streaming import jobs as streams
-from blotter.streaming import sinks
 
 # Streams by name: (source table, start function).
 STREAMS = {
@@ -32,6 +32,7 @@ STREAMS = {
     "late_arrivals": ("reports", streams.start_late_arrivals),
     "new_locations": ("reports", streams.start_new_locations),
     "closing_counts": ("reports", streams.start_closing_counts),
+    "block_alerts": ("reports", alerts.start_block_alerts),
 }
 
 

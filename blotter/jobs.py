@@ -17,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import versions
-from blotter.plans import (approx, blocks, comovement, forecast, hotspots, ingest, levels, near_repeats, periods, quality, revisions,
-                           seasonality, study)
+from blotter.plans import (approx, blocks, comovement, forecast, hotspots, ingest, levels, near_repeats, periods, quality, repairs,
+                           revisions, seasonality, study)
 from blotter.session import materialize, scratch_path
 from blotter.sources import report_lines, store, tables
 from blotter.sources.sinks import write_result, write_table
+from blotter.streaming import alerts, sinks
 from blotter.streaming import jobs as streams
-from blotter.streaming import sinks
 
 
 def _current(spark: SparkSession, tables_dir: str, snapshot: str | None) -> DataFrame:
@@ -463,6 +463,14 @@ def stream_watermarked_counts_final(spark: SparkSession, tables_dir: str) -> Dat
                        streams.read_closing_counts)
 
 
+def stream_block_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming alerts for blocks with three or more incidents within seven days."""
+    reports = _report_stream(spark, tables_dir)
+    return _run_stream(spark, "block-alerts",
+                       lambda out, ck: alerts.start_block_alerts(reports, out, ck),
+                       alerts.read_block_alerts)
+
+
 # --- estimates --------------------------------------------------------------------
 
 def approx_distinct_locations(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
@@ -533,3 +541,10 @@ def beat_change_points(spark: SparkSession, tables_dir: str, snapshot: str | Non
 def time_to_next_incident(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
     """How soon a block is hit again by the same kind of offence."""
     return blocks.time_to_next_incident(_current(spark, tables_dir, snapshot))
+
+
+def repair_reports(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
+    """The current reports with blocks, codes, categories and beats mended, and a log of the repairs beside them."""
+    path = scratch_path(spark, "repaired_reports")
+    repairs.write_repaired(_current(spark, tables_dir, snapshot), tables.offense_codes(spark, tables_dir), path)
+    return repairs.read_repaired(spark, path)

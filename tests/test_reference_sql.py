@@ -6,12 +6,13 @@ import pytest
 
 from blotter import jobs
 from blotter.operators import versions
-from blotter.plans import approx, blocks, comovement, forecast, hotspots, near_repeats, periods, quality, revisions, seasonality
+from blotter.plans import approx, blocks, comovement, forecast, hotspots, near_repeats, periods, quality, repairs, revisions, seasonality
+from blotter.streaming import alerts
 from blotter.streaming import jobs as streams
 from oracle import diff, duck_rows
 
-MODULES = [versions, seasonality, hotspots, periods, quality, comovement, forecast, approx, streams,
-           near_repeats, revisions, blocks]
+MODULES = [versions, seasonality, hotspots, periods, quality, comovement, forecast, approx, streams, alerts,
+           near_repeats, revisions, blocks, repairs]
 SKIP: set[str] = set()
 
 
