@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import versions
-from blotter.plans import (approx, blocks, comovement, forecast, hotspots, ingest, levels, near_repeats, periods, quality, repairs,
-                           revisions, seasonality, study)
+from blotter.plans import (approx, blocks, comovement, count_revisions, forecast, hotspots, ingest, levels, near_repeats, periods, quality,
+                           repairs, revisions, seasonality, study)
 from blotter.session import materialize, scratch_path
 from blotter.sources import report_lines, store, tables
 from blotter.sources.sinks import write_result, write_table
@@ -548,3 +548,11 @@ def repair_reports(spark: SparkSession, tables_dir: str, snapshot: str | None =
     path = scratch_path(spark, "repaired_reports")
     repairs.write_repaired(_current(spark, tables_dir, snapshot), tables.offense_codes(spark, tables_dir), path)
     return repairs.read_repaired(spark, path)
+
+
+def monthly_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which monthly beat counts each delivered file revised, from what to what."""
+    counts = count_revisions.CountRevisions(spark, scratch_path(spark, "count_revisions"))
+    counts.start(tables.reports(spark, tables_dir))
+    counts.apply(tables.report_lines(spark, tables_dir))
+    return counts.revisions()

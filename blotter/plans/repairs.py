@@ -92,6 +92,6 @@ u AS (SELECT location, first(area ORDER BY n DESC, area) AS usual FROM n WHERE l
 r AS (SELECT report_id, location, code, category, CASE WHEN regexp_matches(area, '^[0-9]{{4}}$') THEN area ELSE usual END AS area
       FROM k LEFT JOIN u USING (location))
 SELECT c.report_id, case_number, occurred_at, r.location, r.code, r.category, description, place_kind, arrested, domestic, r.area, received_at,
-       list_filter([{", ".join(f"CASE WHEN c.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in REPAIRED)}], x -> x IS NOT NULL) AS repaired
+       list_filter([{", ".join(f"CASE WHEN c.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in REPAIRED)}], lambda x: x IS NOT NULL) AS repaired
 FROM current c JOIN r USING (report_id)
 """
