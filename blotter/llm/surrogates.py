@@ -45,7 +45,7 @@ KINDS = {
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
     "number": r"(?<![\p{L}\p{N}.+])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])"
               r"|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ ./-]?\(?\d{1,5}\)?){2,6}(?![\p{L}\p{N}])"
+    "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ ./-]?\(?\d{1,5}\)?){2,6}(?![\p{L}\p{N}]|\.\d)"
              r"|(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w])",
     "name": rf"(?<![\p{{L}}\p{{N}}]){TITLED}{PARTICLES}{NAME_WORD}(?:(?: {PARTICLES}|(?<=\.)-?){NAME_WORD})*+",
 }

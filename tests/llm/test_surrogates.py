@@ -38,3 +38,12 @@ def test_a_megabyte_of_each_kind(spark):
     got = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "key").collect()}
     assert len(got) == len(texts) and got[0] == texts[0] and all(got.values())
     assert not re.search("John|Smith|988 555", got[4] + got[7] + got[15])
+
+
+def test_an_address_after_a_phone_number_is_replaced_whole(spark):
+    # Made-up number and address.
+    frame = spark.createDataFrame([(1, "+1 (843) 555-7672 170.106.47.65 +1.843.555.7672.")], "doc_id long, text string")
+    text = surrogates.replace_personal_data(frame, "key").first().text
+    phone, address, dotted = re.fullmatch(r"\+1 (\(\d{3}\) \d{3}-\d{4}) (\d+(?:\.\d+){3}) \+1\.(\d{3}\.\d{3}\.\d{4})\.", text).groups()
+    assert address != "170.106.47.65" and not address.endswith(".47.65")
+    assert re.sub(r"\D", "", phone) == re.sub(r"\D", "", dotted) != "8435557672"
