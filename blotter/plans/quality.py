@@ -7,7 +7,7 @@ beats used outside their active dates, and gaps in the daily weather.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import micros_between, category_key, day, in_span, is_beat, ratio
@@ -22,13 +22,26 @@ QUALITY_CHECKS = ["rows", "report_ids", "repeated_rows", "extra_versions", "null
                   "received_before_occurred"]
 
 
+def _distinct_versions(reports: DataFrame) -> DataFrame:
+    """One row with the number of distinct reports and of distinct versions.
+
+    Sorted by report and time, a row starts a new version if it differs from the
+    row before it. A task then needs no table of all its reports in memory, and
+    a sort that outgrows memory goes on from disk.
+    """
+    by_time = Window.partitionBy("report_id").orderBy("received_at")
+    new_report = F.row_number().over(by_time) == 1
+    same_time = F.col("received_at").eqNullSafe(F.lag("received_at").over(by_time))
+    return (reports.select(new_report.alias("new_report"), (new_report | ~same_time).alias("new_version"))
+            .agg(F.count_if("new_report").alias("report_ids"), F.count_if("new_version").alias("versions")))
+
+
 def data_quality_summary(reports: DataFrame, codes: DataFrame, start: str = SPAN_START,
                          end: str = SPAN_END) -> DataFrame:
     """Rows of the raw report table breaking each rule: ``check, n`` (all ten checks).
 
-    Row-level flags are summed per version, then per report, then globally, so
-    distinct counts of versions and reports come from the grouping itself
-    rather than from separate distinct passes.
+    Row-level flags are summed where the rows are read; only the report ids and
+    version times are shuffled, to count distinct reports and versions.
     """
     catalog = codes.select("code", F.lit(True).alias("_known")).distinct()
     occ = F.col("occurred_at")
@@ -40,20 +53,9 @@ def data_quality_summary(reports: DataFrame, codes: DataFrame, start: str = SPAN
         "unknown_code": F.col("_known").isNull(),
         "received_before_occurred": F.col("received_at") < occ,
     }
-    # One shuffle on report_id serves both groupings (versions within a report,
-    # then reports); exact repeats are too rare for a map-side combine to pay.
-    # Only the keys and the flags are shuffled, not the texts that they test.
-    rows = (reports.join(catalog, "code", "left")
-            .select("report_id", "received_at", *[cond.alias(name) for name, cond in flags.items()]).repartition("report_id"))
-    per_version = (rows.groupBy("report_id", "received_at")
-                   .agg(F.count(F.lit(1)).alias("rows"),
-                        *[F.count_if(F.col(name)).alias(name) for name in flags]))
-    per_report = (per_version.groupBy("report_id")
-                  .agg(F.count(F.lit(1)).alias("versions"),
-                       *[F.sum(c).alias(c) for c in ["rows", *flags]]))
-    totals = per_report.agg(
-        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("report_ids"),
-        F.sum("versions").alias("versions"), *[F.sum(c).alias(c) for c in flags])
+    broken = (reports.join(catalog, "code", "left")
+              .agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(cond).alias(name) for name, cond in flags.items()]))
+    totals = broken.crossJoin(_distinct_versions(reports))  # one row each
     values = {
         "rows": F.col("rows"),
         "report_ids": F.col("report_ids"),
@@ -62,7 +64,7 @@ def data_quality_summary(reports: DataFrame, codes: DataFrame, start: str = SPAN
         **{c: F.col(c) for c in flags},
     }
     pairs = F.array(*[F.struct(F.lit(name).alias("check"),
-                               F.coalesce(values[name], F.lit(0)).cast("bigint").alias("n"))
+                               values[name].cast("bigint").alias("n"))
                       for name in QUALITY_CHECKS])
     return totals.select(F.inline(pairs))
 

@@ -45,6 +45,11 @@ def test_profile_scans_reports_once_and_prunes_columns(spark, data_root):
     assert "report_id" in scan and "occurred_at" in scan and "location" not in scan
 
 
+def test_quality_summary_keeps_no_table_of_reports_in_memory(spark, data_root):
+    plan = _plan(jobs.data_quality_summary(spark, f"{data_root}/sf0.01"))
+    assert "Window" in plan and "Aggregate(keys=[report_id" not in plan
+
+
 def test_weather_is_broadcast_to_daily_counts(spark, data_root):
     plan = _plan(jobs.daily_area_panel(spark, f"{data_root}/sf0.01"))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
