@@ -16,10 +16,9 @@ vocabulary, so that subtrees stay small however large it grows.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
 from itertools import combinations
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,36 +30,21 @@ LEAST_LETTERS = 5
 LEAST_COUNT = 3
 DOMINANCE = 2  # a word's form occurs at least so many times as often as the word
 SUBTREE_WORDS = 20_000
-WORDS_AT_ONCE = 500_000
 # One trie level for each; letters that stand in none form the last level.
 LETTER_GROUPS = ["e", "n", "t", "i", "a", "o", "r", "s", "h", "u", "l", "dc", "mgp", "bfvwy", "éèêëäöüßçñóíáàâ"]
 LEVELS = len(LETTER_GROUPS) + 1
 LETTERS = "A-Za-zÀ-ÿ"
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-
-
-def lower_latin(text: str) -> str:
-    """The text with A-Z in lower case; letters with accents keep their case."""
-    return text.encode().translate(LOWER).decode()
 
 
 def word_counts(texts: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
-    """``word, n``: runs of Latin letters in ``text``, A-Z lower-cased, that are long and frequent enough."""
-    run = re.compile(f"[{LETTERS}]{{{least_letters},}}")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        table = lambda: pd.DataFrame({"word": pd.Series(list(counts.keys()), dtype=object), "n": list(counts.values())})
-        for pdf in batches:
-            for text in pdf["text"]:
-                counts.update(run.findall(lower_latin(text or "")))
-                if len(counts) > WORDS_AT_ONCE:
-                    yield table()
-                    counts.clear()
-        yield table()
-
-    return (texts.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least_count))
+    """``word, n``: runs of Latin letters in ``text``, A-Z lower-cased, that are long and frequent enough.
+
+    Spark finds and counts the words itself, so that a vocabulary too large for memory spills.
+    """
+    runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{least_letters},}}"), F.lit(0))).alias("run"))
+    plain = F.octet_length("run") == F.length("run")  # without accents ``lower``, which is faster, does the same
+    word = F.when(plain, F.lower("run")).otherwise(F.translate("run", ascii_uppercase, ascii_lowercase))
+    return runs.groupBy(word.alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
 
 
 def letter_counts(word: Column) -> Column:

@@ -57,3 +57,10 @@ def test_variants_match_all_pairs(spark, most):
 
 def test_no_words(spark):
     assert spellings.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_spark_counts_words_itself(spark):
+    # Made-up text. A Python step would hold a task's vocabulary in memory that Spark can't spill.
+    counts = spellings.word_counts(spark.createDataFrame([("Maison maison ÉCOLE École, table9table MAISON",), (None,)], "text string"), least_count=2)
+    assert {tuple(r) for r in counts.collect()} == {("maison", 3), ("École", 2), ("table", 2)}
+    assert "Pandas" not in counts._jdf.queryExecution().executedPlan().toString()
