@@ -28,54 +28,31 @@ from pyspark.sql import functions as F
 CAPACITY = 1024
 END_OF_TEXT = 0
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # the vocabulary's own; in a text they are one id each
-WORDS_REMEMBERED = 300_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer runs of white space than the vocabulary's split pattern can take (Python counts four control characters as space, it doesn't).
 LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
-UNEVEN_SPACE = re.compile(r" \s|\s |^ | $")
 PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class Encoder:
-    """Byte-level BPE ids as little-endian 32-bit numbers; frequent words are remembered.
-
-    The vocabulary never joins text across a space that stands between two
-    words, so a text is encoded word by word. Texts with other white space next
-    to a space are encoded whole.
-    """
+    """Byte-level BPE ids as little-endian 32-bit numbers."""
 
     def __init__(self, vocabulary: str):
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
         self._unsplit = tiktoken.Encoding("one piece", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-        self._known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
+    def __call__(self, text: str) -> bytes:
         ids, at = [], 0
         for run in LONG_SPACE.finditer(text):
             # One piece, except that its last character goes with a word that follows.
             alone = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
             end = run.end() - (not alone)
-            ids += self._encoding.encode(text[at:run.start()], allowed_special="all") + self._unsplit.encode(text[run.start():end])
+            ids += [self._encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), self._unsplit.encode_to_numpy(text[run.start():end])]
             at = end
-        return np.array(ids + self._encoding.encode(text[at:], allowed_special="all"), "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        if UNEVEN_SPACE.search(text):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        known, found = self._known, [self._ids(first)]
-        if len(known) > WORDS_REMEMBERED:
-            known.clear()
-        for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                ids = self._ids(" " + word)
-                if len(word) < 40:
-                    known[word] = ids
-            found.append(ids)
-        return b"".join(found)
+        ids.append(self._encoding.encode_to_numpy(text[at:], allowed_special="all"))
+        return b"".join(part.astype("<u4", copy=False).tobytes() for part in ids)
 
 
 @lru_cache(maxsize=2)

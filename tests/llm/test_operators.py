@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -218,6 +219,19 @@ def test_ids_equal_those_of_the_tokenizers_library():
         assert np.frombuffer(encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_keeps_no_words():
+    # Made-up words, all different: a memory of words would grow with each text and never pay off.
+    encode = packing.Encoder(packing.rank_file())
+    texts = [" ".join(f"w{n}x" for n in range(start, start + 20_000)) for start in (0, 20_000)]
+    encode(texts[0])
+    tracemalloc.start()
+    try:
+        encode(texts[1])
+        assert tracemalloc.get_traced_memory()[0] < 100_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_turns_without_a_conversation_form_one(spark):
     # Made-up turns; the large id would be rounded as a floating-point number.
     rows = [(None, i, "assistant" if i % 2 else "user", f"turn {9 - i}") for i in range(6)] + [(2**60 + 1, 0, "user", "hello"), (2**60 + 1, None, None, None)]
