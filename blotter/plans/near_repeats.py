@@ -2,13 +2,12 @@
 
 Pairs are counted, never listed: incidents are reduced to counts per day, and
 a window over each place's days adds up how many others fall in each of the
-following weeks. A place has at most one row a day, however busy it is.
+following weeks. A place has at most one row a day, however busy it is, and a
+beat one more for each neighbour.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,19 +18,17 @@ from blotter.plans.seasonality import SPAN_END, SPAN_START
 WEEKS = 4
 
 
-def _pairs_within(n: Column) -> Column:
-    return n.cast("double") * (n - 1) / 2
-
-
-def _by_weeks(days: DataFrame, place: list[str], left: str = "n", right: str = "n") -> DataFrame:
-    """Pairs of each category by whole weeks apart: ``category, weeks_apart, pairs``.
+def _count_pairs(days: DataFrame, place: list[str], **kinds: tuple[str, str]) -> DataFrame:
+    """Pairs of each category within a place: for each kind, ``<kind>_0`` .. by whole weeks apart and ``<kind>_any`` at any time.
 
-    ``days`` has one row for each ``place`` and day. With one count column a pair
-    is two incidents of it; with two, one incident of each.
+    A kind names the two count columns of ``days`` that a pair takes its incidents
+    from; with the same one twice, a pair is two incidents of it. The first column
+    is filled in one row for each ``place`` and day, the second may be spread over several.
     """
     later = Window.partitionBy(*place).orderBy(F.unix_date("day"))
+    always = later.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def pairs(week: int) -> Column:
+    def pairs(left: str, right: str, week: int) -> Column:
         # the same day is counted apart, so week 0 looks at the next six days
         frame = later.rangeBetween(max(7 * week, 1), 7 * week + 6)
 
@@ -42,25 +39,34 @@ def _by_weeks(days: DataFrame, place: list[str], left: str = "n", right: str = "
             same_day = F.col(left) * (F.col(left) - 1) / 2
             total = following(left, left)
         else:
-            same_day = F.col(left) * F.col(right)
+            same_day = F.col(left) * F.sum(right).over(later.rangeBetween(0, 0))
             total = following(left, right) + following(right, left)
         return total + same_day.cast("bigint") if week == 0 else total
 
-    weeks = F.posexplode(F.array(*[F.col(f"_w{w}") for w in range(WEEKS)])).alias("weeks_apart", "pairs")
-    return (days.select("category", *[pairs(w).alias(f"_w{w}") for w in range(WEEKS)])
-            .select("category", weeks)
-            .groupBy("category", "weeks_apart").agg(F.sum("pairs").cast("bigint").alias("pairs")))
+    def pairs_at_any_time(left: str, right: str) -> Column:
+        others = F.sum(right).over(always).cast("double")
+        return F.col(left) * (others - 1) / 2 if left == right else F.col(left) * others
 
+    columns = {f"{kind}_{w}": pairs(*counts, w) for kind, counts in kinds.items() for w in range(WEEKS)}
+    columns |= {f"{kind}_any": pairs_at_any_time(*counts) for kind, counts in kinds.items()}
+    return (days.select("category", *[c.alias(name) for name, c in columns.items()])
+            .groupBy("category").agg(*[F.sum(name).alias(name) for name in columns]))
 
-def _border_days(beat_days: DataFrame, edges: DataFrame) -> DataFrame:
-    """Counts on both sides of each border: ``category, a, b, day, n_a, n_b``."""
+
+def _with_neighbours(beat_days: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each beat's own days, with count ``n``, and those of its neighbours, with count ``beside``: ``category, area, day, n, beside``.
+
+    The pairs across a beat's borders are its incidents with those of all its
+    neighbours together, so no border needs a copy of both sides. A border counts
+    at its smaller beat only.
+    """
     a, b = F.least("area_a", "area_b").alias("a"), F.greatest("area_a", "area_b").alias("b")
     borders = edges.where(F.col("area_a") != F.col("area_b")).select(a, b).distinct()
-    sides = borders.select("a", "b", F.explode(F.array("a", "b")).alias("area"))
-    first = F.col("area") == F.col("a")
-    return (beat_days.join(sides, "area").groupBy("category", "a", "b", "day")
-            .agg(F.sum(F.when(first, F.col("n")).otherwise(0)).alias("n_a"),
-                 F.sum(F.when(first, 0).otherwise(F.col("n"))).alias("n_b")))
+    none = F.lit(0).cast("bigint")
+    own = beat_days.select("category", "area", "day", "n", none.alias("beside"))
+    neighbours = (beat_days.join(borders, F.col("area") == F.col("b"))
+                  .select("category", F.col("a").alias("area"), "day", none.alias("n"), F.col("n").alias("beside")))
+    return own.unionByName(neighbours)
 
 
 def near_repeat_offences(incidents: DataFrame, edges: DataFrame, start: str = SPAN_START,
@@ -79,38 +85,24 @@ def near_repeat_offences(incidents: DataFrame, edges: DataFrame, start: str = SP
     block_days = (rows.groupBy(category, "area", "location", F.to_date("occurred_at").alias("day"))
                   .agg(F.count(F.lit(1)).alias("n")))
     beat_days = block_days.groupBy("category", "area", "day").agg(F.sum("n").alias("n"))
-    border_days = _border_days(beat_days, edges)
     city_days = beat_days.groupBy("category", "day").agg(F.sum("n").alias("n"))
 
-    def labelled(pairs: DataFrame, near: str, sign: int = 1) -> DataFrame:
-        return pairs.select("category", F.lit(near).alias("near"), "weeks_apart", (sign * F.col("pairs")).alias("pairs"))
-
-    in_block = _by_weeks(block_days, ["category", "area", "location"])
-    close = reduce(DataFrame.unionByName, [
-        labelled(in_block, "block"), labelled(in_block, "beat", -1),
-        labelled(_by_weeks(beat_days, ["category", "area"]), "beat"),
-        labelled(_by_weeks(border_days, ["category", "a", "b"], "n_a", "n_b"), "border"),
-    ]).groupBy("category", "near", "weeks_apart").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
-
-    def at_any_time(days: DataFrame, place: list[str], near: str, sign: int = 1) -> DataFrame:
-        totals = days.groupBy("category", *place).agg(F.sum("n").alias("n"))
-        return totals.select("category", F.lit(near).alias("near"), (sign * _pairs_within(F.col("n"))).alias("p"))
-
-    borders = (border_days.groupBy("category", "a", "b").agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
-               .select("category", F.lit("border").alias("near"), (F.col("n_a").cast("double") * F.col("n_b")).alias("p")))
-    near_any_time = reduce(DataFrame.unionByName, [
-        at_any_time(block_days, ["area", "location"], "block"),
-        at_any_time(block_days, ["area", "location"], "beat", -1),
-        at_any_time(beat_days, ["area"], "beat"), borders,
-    ]).groupBy("category", "near").agg(F.sum("p").alias("p"))
-    anywhere = _by_weeks(city_days, ["category"]).withColumnRenamed("pairs", "t")
-    everything = city_days.groupBy("category").agg(_pairs_within(F.sum("n")).alias("a"))
-
-    expected = F.col("p") * F.col("t") / F.col("a")
-    return (close.join(near_any_time, ["category", "near"]).join(anywhere, ["category", "weeks_apart"])
-            .join(everything, "category")
-            .select("category", "near", F.col("weeks_apart").cast("int").alias("weeks_apart"), "pairs",
-                    expected.alias("expected"), (F.col("pairs") / expected).alias("ratio")))
+    counts = (_count_pairs(block_days, ["category", "area", "location"], block=("n", "n"))
+              .join(_count_pairs(_with_neighbours(beat_days, edges), ["category", "area"],
+                                 area=("n", "n"), border=("n", "beside")), "category")
+              .join(_count_pairs(city_days, ["category"], city=("n", "n")), "category"))
+
+    def near_pairs(near: str, when: int | str) -> Column:
+        return F.col(f"area_{when}") - F.col(f"block_{when}") if near == "beat" else F.col(f"{near}_{when}")
+
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(near).alias("near"), F.lit(week).alias("weeks_apart"), near_pairs(near, week).alias("pairs"),
+                 near_pairs(near, "any").alias("p"), F.col(f"city_{week}").alias("t"))
+        for near in ("block", "beat", "border") for week in range(WEEKS)]))
+    expected = F.col("p") * F.col("t") / F.col("city_any")
+    return (counts.select("category", "city_any", cells).where("pairs > 0")
+            .select("category", "near", "weeks_apart", "pairs", expected.alias("expected"),
+                    (F.col("pairs") / expected).alias("ratio")))
 
 
 # Lists every pair, so it only suits small tables.
