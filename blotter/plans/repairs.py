repair_reports: repaired reports are written once, not copied before they are saved

Symptom: repair_reports read 18.4 million rows to repair 2.4 million report rows, and wrote every report three times.
Evidence: the cleaned reports were read four times to split them by beat, written again in full, and then copied into the table and searched for the log.
Fix: rows are finished when they are first written; only reports whose beat has to be looked up by block are written again, and the table and the log read those two parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 870 -> 709 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.48 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3796 -> 3166 s, shuffle 11.79 -> 11.79 GB, spill 0.00 -> 0.00 GB, read 32.46 -> 21.54 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 882 -> 711 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.45 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -32,34 +32,38 @@ def code_lookup(offense_codes: DataFrame) -> DataFrame:
             .select("written", F.col("entry.code").alias("known_code"), F.col("entry.category").alias("known_category")))
 
 
+def _marked(repaired: DataFrame) -> DataFrame:
+    """The report columns, ``repaired`` (names of those that differ from ``stored``) and ``stored``."""
+    changed = [F.when(~F.col(c).eqNullSafe(F.col(f"stored.{c}")), c) for c in REPAIRED]
+    return repaired.select(*REPORT_COLUMNS, F.array_compact(F.array(*changed)).alias("repaired"), "stored")
+
+
 def repaired_reports(incidents: DataFrame, offense_codes: DataFrame) -> DataFrame:
     """The report columns repaired, ``repaired`` (names of the changed columns) and ``stored`` (their old values).
 
     Texts lose stray white space and lower case. Codes get a lost leading zero
     back and the catalog's category. A beat that is no four-digit number becomes
     the one that most reports of the same block have (ties: the smallest). Only
-    reports with such a beat are joined to the blocks' beats.
+    reports with such a beat are joined to the blocks' beats and written again;
+    the others are finished as first written. Reading the result twice repeats no work.
     """
     clean = (incidents.withColumn("stored", F.struct(*REPAIRED))
              .withColumns({name: _clean(name) for name in REPAIRED})
+             .withColumn("area", F.when(is_beat(), F.col("area")))
              .join(code_lookup(offense_codes), F.col("code") == F.col("written"), "left")
              .withColumn("code", F.coalesce("known_code", "code")).withColumn("category", F.coalesce("known_category", "category")))
-    clean = materialize(clean.select(*REPORT_COLUMNS, "stored"), "clean_reports")
-    valid = F.coalesce(is_beat(), F.lit(False))
-    beats = (clean.where(valid & F.col("location").isNotNull()).groupBy("location", "area").agg(F.count(F.lit(1)).alias("n"))
+    clean = materialize(_marked(clean), "clean_reports")
+    has_beat, has_block = F.col("area").isNotNull(), F.col("location").isNotNull()
+    beats = (clean.where(has_beat & has_block).groupBy("location", "area").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("location").agg(F.min(F.struct(-F.col("n"), "area")).alias("first"))
              .select("location", F.col("first.area").alias("usual_area")))
-    nowhere = clean.where(~valid & F.col("location").isNull()).withColumn("area", F.lit(None).cast("string"))
-    placed = (clean.where(~valid & F.col("location").isNotNull()).join(beats, "location", "left")
-              .withColumn("area", F.col("usual_area")).drop("usual_area"))
-    changed = [F.when(~F.col(c).eqNullSafe(F.col(f"stored.{c}")), c) for c in REPAIRED]
-    return (clean.where(valid).unionByName(nowhere).unionByName(placed)
-            .select(*REPORT_COLUMNS, F.array_compact(F.array(*changed)).alias("repaired"), "stored"))
+    placed = clean.where(~has_beat & has_block).join(beats, "location", "left").withColumn("area", F.col("usual_area"))
+    return clean.where(has_beat | ~has_block).unionByName(materialize(_marked(placed), "placed_reports"))
 
 
 def write_repaired(incidents: DataFrame, offense_codes: DataFrame, path: str) -> None:
     """Write the repaired reports to ``reports`` and one row for each repair to ``log`` under ``path``."""
-    repaired = materialize(repaired_reports(incidents, offense_codes), "repaired")
+    repaired = repaired_reports(incidents, offense_codes)
     repaired.drop("stored").write.mode("overwrite").parquet(f"{path}/reports")
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"stored.{c}").alias("old_value"), F.col(c).alias("new_value"))
                         for c in REPAIRED])

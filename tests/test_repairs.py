@@ -20,3 +20,31 @@ def test_repairs_and_their_log(spark, workdir):
     log = {tuple(r) for r in repairs.read_repair_log(spark, workdir).where("report_id in (3, 4)").collect()}
     assert log == {(3, "location", " 12 w  Elm st", "12 W ELM ST"), (3, "code", "820", "0820"), (3, "category", "theft", "THEFT"), (3, "area", "102", "0101"),
                    (4, "location", "", None), (4, "category", "HOMICIDE", "ARSON"), (4, "area", "", None)}
+
+
+def _codes(spark):
+    return spark.createDataFrame([("0820", "THEFT", "x")], "code string, category string, label string")
+
+
+def test_repaired_rows_are_finished_when_read(spark):
+    """The table and the log both read them, so the blocks' beats must not be looked up again each time."""
+    rows = [report(1, "2010-01-01"), report(2, "2010-01-01", area="x")]
+    plan = repairs.repaired_reports(reports_df(spark, rows), _codes(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2 and "Join" not in plan and "Exchange" not in plan
+
+
+def test_repeated_ids_and_empty_rows_stay(spark, workdir):
+    empty = dict(location=None, code=None, category=None, area=None, case_number=None)
+    rows = [report(1, "2010-01-01", area="9"), report(1, "2010-01-01", area="9"), report(2, None, **empty), report(3, None, **empty | {"area": " "}),
+            report(4, "2010-01-01", area="0102"), report(5, "2010-01-01", location=" ", area="0103")]
+    repairs.write_repaired(reports_df(spark, rows), _codes(spark), workdir)
+    got = sorted((r.report_id, r.location, r.area, r.repaired) for r in repairs.read_repaired(spark, workdir).collect())
+    assert got == [(1, "ELM ST", "0102", ["area"]), (1, "ELM ST", "0102", ["area"]), (2, None, None, []), (3, None, None, ["area"]),
+                   (4, "ELM ST", "0102", []), (5, None, "0103", ["location"])]
+    assert sorted((r.report_id, r.column, r.old_value) for r in repairs.read_repair_log(spark, workdir).collect()) == [
+        (1, "area", "9"), (1, "area", "9"), (3, "area", " "), (5, "location", " ")]
+
+
+def test_no_reports_give_an_empty_table_and_log(spark, workdir):
+    repairs.write_repaired(reports_df(spark, []), _codes(spark), workdir)
+    assert repairs.read_repaired(spark, workdir).count() == repairs.read_repair_log(spark, workdir).count() == 0
