publish_report_files: each delivered time is split once, not once for each of its parts

Symptom: publish_report_files spent most of its CPU time reading its own files back, 56 of 105 task seconds for 2.3 million reports.
Evidence: the plan split the text of both times of a report under a condition, where Spark repeats the split for every part of the time.
Fix: malformed text is made null before the split, so that Spark does it once; every reader of delivered lines gains.
Effect: at 1 GB of input CPU 1094 -> 947 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5252 -> 4004 s, shuffle 11.68 -> 11.68 GB, spill 0.00 -> 0.00 GB, read 24.69 -> 24.69 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1033 -> 837 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -168,12 +168,13 @@ def parse_us_timestamp(col: Column) -> Column:
     The text is checked against the pattern, split on its separators and
     assembled with ``try_make_timestamp_ntz``, so the result never passes
     through a time zone and impossible dates give null. 12 AM is hour 0.
+    Malformed text is made null before it is split: a split inside a condition
+    would be done again for each part.
     """
-    parts = F.split(col, "[/ :]")
+    parts = F.split(F.when(col.rlike(US_TIMESTAMP_STRICT), col), "[/ :]")
 
     def part(i: int) -> Column:
         return F.get(parts, i).try_cast("int")
 
     hour = part(3) % 12 + F.when(F.upper(F.get(parts, 6)) == "PM", 12).otherwise(0)
-    stamp = F.try_make_timestamp_ntz(part(2), part(0), part(1), hour, part(4), part(5))
-    return F.when(col.rlike(US_TIMESTAMP_STRICT), stamp)
+    return F.try_make_timestamp_ntz(part(2), part(0), part(1), hour, part(4), part(5))

@@ -153,3 +153,10 @@ def test_hour_start_is_zone_free(spark, text, expected):
 
     got = spark.range(1).select(hour_start(F.lit(text).cast("timestamp_ntz")).alias("h")).first().h
     assert got == t(expected)
+
+
+def test_a_time_is_split_outside_of_conditions(spark):
+    """Spark does a repeated expression once only where it isn't under a condition."""
+    times = spark.range(1).select(F.col("id").cast("string").alias("text")).select(parse_us_timestamp(F.col("text")).alias("x"))
+    plan = times._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_make_timestamp_ntz(" in plan and "THEN try_make_timestamp_ntz(" not in plan
